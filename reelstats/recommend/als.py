@@ -14,6 +14,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.session import work_root
+
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
 RANK = 12
@@ -61,9 +63,11 @@ def train_als(
 ) -> ALSModel:
     """Fit explicit-feedback ALS; pairs with an unseen user or movie are not scored.
 
-    Set a checkpoint directory on the session before long fits: ALS then cuts
-    its lineage every ``checkpointInterval`` iterations.
+    The session's checkpoint directory is made sure of first, so ALS cuts its
+    lineage every ``checkpointInterval`` iterations and a lost executor does
+    not replay the whole fit.
     """
+    work_root(train.sparkSession)
     als = ALS(
         userCol="userId",
         itemCol="movieId",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import compare_with_sql
-from reelstats.operators import cleaning
+from reelstats.operators import cleaning, quality
 from reelstats.plans import catalogue, enrichment, reference_sql
 from reelstats.sources import csv_files, metadata
 
@@ -25,6 +25,9 @@ ORACLE_JOBS = [
     "clean_ratings_csv_roundtrip",
     "movies_csv_roundtrip",
     "links_csv_roundtrip",
+    "parse_rating_lines",
+    "duplicate_ratings",
+    "rating_line_errors",
 ]
 
 
@@ -214,3 +217,25 @@ def test_enrich_movie_metadata_job(spark, sf_dir, scratch):
     assert ids == first
     assert enriched.where(F.col("payload").isNull() & F.col("error").isNull()).count() == 0
     assert spark.read.text(f"{out}/metadata_jsonl").count() == ok
+
+
+def test_duplicate_ratings_fixture(spark):
+    # Made-up rows: an exact copy, a re-rate, a NaN pair and a single rating.
+    ratings = spark.createDataFrame(
+        [(1, 10, 4.0, 100), (1, 10, 4.0, 100), (1, 11, 3.0, 100), (1, 11, 4.5, 200), (2, 10, float("nan"), None),
+         (2, 10, float("nan"), None), (3, 10, 5.0, 1), (None, 10, 5.0, 1), (None, 10, 5.0, 1)],
+        "userId bigint, movieId bigint, rating float, timestamp bigint",
+    )
+    got = {(r["userId"], r["movieId"]): (r["rows"], r["distinct_rows"], r["distinct_ratings"]) for r in quality.duplicate_ratings(ratings).collect()}
+    assert got == {(1, 10): (2, 1, 1), (1, 11): (2, 2, 2), (2, 10): (2, 1, 0)}
+
+
+def test_line_errors_reasons(spark):
+    # Made-up raw lines, one per failure reason plus a good one.
+    lines = spark.createDataFrame(
+        [("f", 1, "userId,movieId,rating,timestamp"), ("f", 2, ""), ("f", 3, "1,,3.0,4"), ("f", 4, "1,2,x,4"),
+         ("f", 5, "1,2,5.5,4"), ("f", 6, "1,2,3.0,4")],
+        "file_name string, line_no bigint, line string",
+    )
+    got = {r["line_no"]: r["reason"] for r in quality.line_failure_reason(csv_files.parse_rating_lines(lines), lines).collect()}
+    assert got == {1: "bad_user", 2: "empty", 3: "bad_movie", 4: "bad_rating", 5: "rating_out_of_range"}
