@@ -56,11 +56,40 @@ def release_year(title: str | Column = "title") -> Column:
     return F.regexp_extract(_col(title), RELEASE_YEAR_PATTERN, 1).try_cast("int")
 
 
+def is_real_genre(genre: str | Column) -> Column:
+    """A genre piece that names a genre: not empty and not the no-genre marker."""
+    g = _col(genre)
+    return (g != F.lit("")) & (g != F.lit(NO_GENRES))
+
+
 def genre_list(genres: str | Column = "genres") -> Column:
     """Distinct genres of the pipe-separated text, without empty pieces and the no-genre marker."""
     pieces = F.split(_col(genres), r"\|")
-    kept = F.filter(pieces, lambda g: (g != F.lit("")) & (g != F.lit(NO_GENRES)))
-    return F.array_distinct(kept)
+    return F.array_distinct(F.filter(pieces, is_real_genre))
+
+
+def in_year_range(year: str | Column = "year", lo: int = 1920, hi: int = 2015) -> Column:
+    """Release year present and within ``[lo, hi]``."""
+    return _col(year).between(lo, hi)
+
+
+def is_bomb_rating(rating: str | Column = "rating", value: float = 1.0) -> Column:
+    """Exactly ``value`` stars (as a float); a 0.5 rating is not a one-star rating."""
+    return _col(rating) == F.lit(value).cast("float")
+
+
+def at_least(count: str | Column, n: int) -> Column:
+    """Threshold applied after aggregation."""
+    return _col(count) >= F.lit(n)
+
+
+def is_rating_drop(min_count: int = 30, min_movie_avg: float = 3.3, min_deviation: float = 0.8) -> Column:
+    """Busy day, well-rated movie, day mean far below the movie mean; inclusive, on doubles."""
+    return (
+        at_least("cnt", min_count)
+        & (F.col("movie_avg") >= F.lit(float(min_movie_avg)))
+        & (F.col("deviation") >= F.lit(float(min_deviation)))
+    )
 
 
 def decade(year: str | Column = "year") -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import day_to_date, epoch_day, is_counted
+from reelstats.functions.columns import day_to_date, epoch_day, is_counted, is_rating_drop
 
 DROP_DEFAULTS = {"min_count": 30, "min_movie_avg": 3.3, "min_deviation": 0.8}
 
@@ -83,11 +83,7 @@ def drops_from_metrics(
     min_deviation: float = DROP_DEFAULTS["min_deviation"],
 ) -> DataFrame:
     """Keep busy, well-rated, far-below-mean movie-days; attach the title (unknown movies drop)."""
-    kept = metrics.where(
-        (F.col("cnt") >= F.lit(min_count))
-        & (F.col("movie_avg") >= F.lit(float(min_movie_avg)))
-        & (F.col("deviation") >= F.lit(float(min_deviation)))
-    )
+    kept = metrics.where(is_rating_drop(min_count, min_movie_avg, min_deviation))
     return kept.join(movies.select("movieId", "title"), "movieId").select(
         "movieId",
         "title",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import counted_value, decade, display_round, genre_list, release_year, weighted_mean
+from reelstats.functions.columns import counted_value, decade, display_round, genre_list, in_year_range, release_year, weighted_mean
 
 YEAR_RANGE = (1920, 2015)
 
@@ -97,7 +97,7 @@ def year_totals(
     """``year, rsum, rcnt`` by release year, within ``[min_year, max_year]``."""
     with_year = _rated_totals(totals, movies.select("movieId", release_year("title").alias("year")), "year")
     return (
-        with_year.where(F.col("year").between(min_year, max_year))
+        with_year.where(in_year_range("year", min_year, max_year))
         .groupBy("year")
         .agg(F.sum("rsum").alias("rsum"), F.sum("rcnt").alias("rcnt"))
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import event_time
+from reelstats.functions.columns import at_least, event_time, is_bomb_rating
 
 WINDOW = "12 seconds"
 WATERMARK = "12 seconds"
@@ -57,9 +57,9 @@ def detect_rating_bombs(
     The rating filter comes before the watermark, so only one-star ratings move
     it. Counts are of messages, not distinct users.
     """
-    bombs = events.where(F.col("rating") == F.lit(rating).cast("float"))
+    bombs = events.where(is_bomb_rating("rating", rating))
     counts = windowed_count(bombs, "movieId", "count_1_star", size, watermark)
-    return counts.where(F.col("count_1_star") >= min_count)
+    return counts.where(at_least("count_1_star", min_count))
 
 
 def detect_user_floods(
@@ -67,7 +67,7 @@ def detect_user_floods(
 ) -> DataFrame:
     """Windows in which one user sends at least ``min_count`` ratings of any value."""
     counts = windowed_count(events, "userId", "count_user", size, watermark)
-    return counts.where(F.col("count_user") >= min_count)
+    return counts.where(at_least("count_user", min_count))
 
 
 def movie_window_counts(events: DataFrame, size: str = WINDOW, watermark: str | None = WATERMARK) -> DataFrame:

@@ -36,6 +36,13 @@ def split_ratings(clean: DataFrame, seed: int = SPLIT_SEED, train_share: float =
     return clean.withColumn("is_test", F.substring(F.md5(key), 1, 4) >= F.lit(test_side_threshold(train_share)))
 
 
+def random_split(clean: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Row-level ``randomSplit`` with ``is_test``; cheaper to state, but it depends on the
+    input's partitioning and order, so only the same job can rebuild it."""
+    train, test = clean.randomSplit([train_share, 1.0 - train_share], seed)
+    return train.withColumn("is_test", F.lit(False)).unionByName(test.withColumn("is_test", F.lit(True)))
+
+
 def train_side(split: DataFrame) -> DataFrame:
     return split.where(~F.col("is_test")).drop("is_test")
 
