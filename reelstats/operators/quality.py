@@ -29,15 +29,13 @@ def duplicate_ratings(ratings: DataFrame) -> DataFrame:
     return per_pair.where(F.col("rows") > 1)
 
 
-def line_failure_reason(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+def line_failure_reason(typed_lines: DataFrame) -> DataFrame:
     """Failing lines with the first rule they break: ``file_name, line_no, reason``.
 
-    ``parsed`` is the typed scan of ``lines`` (same ``file_name, line_no``).
-    Reasons, checked in this order: ``empty``, ``bad_user``, ``bad_movie``,
-    ``bad_rating``, ``rating_out_of_range``.
+    ``typed_lines`` is ``csv_files.typed_rating_lines`` output. Reasons, checked
+    in this order: ``empty``, ``bad_user``, ``bad_movie``, ``bad_rating``,
+    ``rating_out_of_range``.
     """
-    raw = lines.select("file_name", "line_no", F.regexp_replace("line", "\r$", "").alias("text"))
-    joined = parsed.where(~F.col("valid")).join(raw, ["file_name", "line_no"])
     reason = (
         F.when(F.col("text") == "", F.lit("empty"))
         .when(F.col("userId").isNull(), F.lit("bad_user"))
@@ -45,9 +43,9 @@ def line_failure_reason(parsed: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("rating").isNull(), F.lit("bad_rating"))
         .otherwise(F.lit("rating_out_of_range"))
     )
-    return joined.select("file_name", "line_no", reason.alias("reason"))
+    return typed_lines.where(~F.col("valid")).select("file_name", "line_no", reason.alias("reason"))
 
 
-def rating_line_errors(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+def rating_line_errors(typed_lines: DataFrame) -> DataFrame:
     """Count of failing lines per file and reason: ``file_name, reason, lines``."""
-    return line_failure_reason(parsed, lines).groupBy("file_name", "reason").agg(F.count("*").alias("lines"))
+    return line_failure_reason(typed_lines).groupBy("file_name", "reason").agg(F.count("*").alias("lines"))

@@ -237,5 +237,5 @@ def test_line_errors_reasons(spark):
          ("f", 5, "1,2,5.5,4"), ("f", 6, "1,2,3.0,4")],
         "file_name string, line_no bigint, line string",
     )
-    got = {r["line_no"]: r["reason"] for r in quality.line_failure_reason(csv_files.parse_rating_lines(lines), lines).collect()}
+    got = {r["line_no"]: r["reason"] for r in quality.line_failure_reason(csv_files.typed_rating_lines(lines)).collect()}
     assert got == {1: "bad_user", 2: "empty", 3: "bad_movie", 4: "bad_rating", 5: "rating_out_of_range"}
