@@ -239,3 +239,17 @@ def test_line_errors_reasons(spark):
     )
     got = {r["line_no"]: r["reason"] for r in quality.line_failure_reason(csv_files.typed_rating_lines(lines)).collect()}
     assert got == {1: "bad_user", 2: "empty", 3: "bad_movie", 4: "bad_rating", 5: "rating_out_of_range"}
+
+
+def test_lookup_slots_never_collide():
+    # Four tasks asking for slots at arbitrary times never get the same slot, and each keeps its own residue.
+    taken = {}
+    for task in range(4):
+        last = -1
+        for now in (0.0, 0.01, 0.3, 0.31, 2.0, 2.05, 7.9):
+            last = metadata.next_slot(task, 4, 0.25, last, now)
+            assert last % 4 == task and last * 0.25 >= now - 1e-9
+            assert last not in taken
+            taken[last] = task
+    starts = sorted(s * 0.25 for s in taken)
+    assert all(sum(1 for t in starts if w <= t < w + 1.0) <= 4 for w in starts)
