@@ -40,19 +40,32 @@ def movie_baseline(ratings: DataFrame) -> DataFrame:
     )
 
 
-def top_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """``rank, movieId, avg_rating``: highest mean rating, no minimum count.
+def movie_means(ratings: DataFrame) -> DataFrame:
+    """``movieId, avg_rating, rows`` with SQL grouping: a null movieId is its own group.
 
-    SQL grouping semantics: a null movieId is its own group. Null averages rank
-    last; ties go to the lower movieId, null last. Planned as a top-k, so only
-    ``k`` rows per task survive the sort.
+    ``rows`` counts every row of the group, so summing it gives the table's
+    row count from the same scan.
+    """
+    return ratings.groupBy("movieId").agg(
+        F.avg(counted_value("rating")).alias("avg_rating"), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def rank_top_movies(per_movie: DataFrame, k: int = 10) -> DataFrame:
+    """``rank, movieId, avg_rating``: null averages last, ties to the lower movieId (null last).
+
+    Planned as a top-k, so only ``k`` rows per task survive the sort.
     """
-    per_movie = ratings.groupBy("movieId").agg(F.avg(counted_value("rating")).alias("avg_rating"))
     order = [F.desc_nulls_last("avg_rating"), F.asc_nulls_last("movieId")]
     top = per_movie.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "movieId", "avg_rating")
 
 
+def top_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """``rank, movieId, avg_rating``: highest mean rating, no minimum count."""
+    return rank_top_movies(movie_means(ratings), k)
+
+
 def _rated_totals(totals: DataFrame, movies: DataFrame, extra: str) -> DataFrame:
     """Per-movie totals with one catalogue attribute; unrated and unknown movies drop out."""
     return totals.where(F.col("rcnt") > 0).join(movies.select("movieId", extra), "movieId")

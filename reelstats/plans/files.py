@@ -29,7 +29,7 @@ def train_and_evaluate(spark: SparkSession, csv_path: str, out: str) -> DataFram
     fit_and_recommend(spark, clean, f"{out}/trained")
     reloaded = als.load_model(f"{out}/trained/model")
     split = als.split_ratings(clean)
-    scored = als.rmse(als.predict(reloaded, als.test_side(split)))
+    scored = als.rmse(als.predict(reloaded, als.test_side(split))).select(F.struct("scored_rows", "rmse")).scalar()
     counts = split.agg(
         F.count("*").alias("clean_rows"),
         F.count_if(~F.col("is_test")).alias("train_rows"),
@@ -39,6 +39,6 @@ def train_and_evaluate(spark: SparkSession, csv_path: str, out: str) -> DataFram
         "clean_rows",
         "train_rows",
         "test_rows",
-        scored.select("scored_rows").scalar().alias("scored_rows"),
-        scored.select("rmse").scalar().alias("rmse"),
+        scored.getField("scored_rows").alias("scored_rows"),
+        scored.getField("rmse").alias("rmse"),
     )

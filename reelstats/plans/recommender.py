@@ -95,9 +95,9 @@ def score_stored_model(spark: SparkSession, clean: DataFrame, model_path: str) -
     """``test_rows, scored_rows, rmse`` of a stored model on the rebuilt test side."""
     model = als.load_model(model_path)
     test = als.test_side(als.split_ratings(clean))
-    scored = als.rmse(als.predict(model, test))
+    scored = als.rmse(als.predict(model, test)).select(F.struct("scored_rows", "rmse")).scalar()
     return test.agg(F.count("*").alias("test_rows")).select(
-        "test_rows", scored.select("scored_rows").scalar().alias("scored_rows"), scored.select("rmse").scalar().alias("rmse")
+        "test_rows", scored.getField("scored_rows").alias("scored_rows"), scored.getField("rmse").alias("rmse")
     )
 
 

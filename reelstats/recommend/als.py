@@ -163,7 +163,7 @@ def taste_recovery(
     split = split_ratings(ratings, seed)
     model = train_als(train_side(split))
     test = test_side(split)
-    scored = rmse(predict(model, test))
+    scored = rmse(predict(model, test)).select("rmse").scalar()
     spread = test.agg(F.count("*").alias("test_rows"), F.stddev_pop("rating").alias("test_std"))
     recs = flatten(recommend_all(model, k))
     in_group = (
@@ -174,6 +174,6 @@ def taste_recovery(
     return spread.select(
         "test_rows",
         "test_std",
-        scored.select("rmse").scalar().alias("test_rmse"),
+        scored.alias("test_rmse"),
         in_group.select("group_share").scalar().alias("group_share"),
     )
