@@ -43,6 +43,9 @@ MESSAGE_PAYLOAD = T.StructType(
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
+# A message is one JSON object, optionally surrounded by whitespace.
+JSON_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+
 
 def strict_long(text: str | Column) -> Column:
     t = F.col(text) if isinstance(text, str) else text
@@ -90,7 +93,9 @@ def decode_rating_message(value: str | Column = "value") -> Column:
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
     parsed = F.from_json(text, MESSAGE_PAYLOAD, JSON_OPTIONS)
-    return F.when(parsed.isNotNull(), parsed).otherwise(
+    # The parser stops after the first complete object; text after it makes the message invalid.
+    whole_object = text.rlike(JSON_OBJECT_SHAPE)
+    return F.when(parsed.isNotNull() & whole_object, parsed).otherwise(
         F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_PAYLOAD.fields])
     )
 
