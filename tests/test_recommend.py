@@ -105,3 +105,52 @@ def test_train_and_evaluate_counts(spark, scratch):
     row = files.train_and_evaluate(spark, folder, f"{scratch}/tae").first()
     assert row["clean_rows"] == 2400 and row["train_rows"] + row["test_rows"] == 2400
     assert 0 < row["scored_rows"] <= row["test_rows"] and row["rmse"] < 0.5
+
+
+def test_factors_shape(spark, planted):
+    ratings, _, _ = planted
+    split = als.split_ratings(ratings)
+    train = als.train_side(split)
+    model = als.train_als(train)
+    factors = als.model_factors(model)
+    counts = {r["kind"]: r["n"] for r in factors.groupBy("kind").agg(F.count("*").alias("n")).collect()}
+    assert counts == {"user": train.select("userId").distinct().count(), "item": train.select("movieId").distinct().count()}
+    bad = factors.where((F.size("features") != 12) | F.exists("features", lambda x: F.isnan(x) | x.isNull()))
+    assert bad.count() == 0
+
+
+def test_recommendations_equal_brute_force(spark, planted):
+    ratings, _, _ = planted
+    split = als.split_ratings(ratings)
+    train = als.train_side(split)
+    model = als.train_als(train)
+    users = spark.createDataFrame([(u,) for u in (0, 1, 2, 3, 77)], "userId bigint")
+    recs = als.recommend_for(model, users, 7)
+    movies = train.select("movieId").distinct()
+    every_pair = users.join(movies.withColumnRenamed("movieId", "m"), how="inner", on=F.lit(True)).select(
+        "userId", F.col("m").alias("movieId")
+    )
+    scored = als.predict(model, every_pair).select("userId", "movieId", F.col("prediction").alias("p"))
+    joined = recs.join(scored, ["userId", "movieId"])
+    assert joined.where(F.col("score") != F.col("p")).count() == 0 and joined.count() == recs.count()
+    kth = recs.where(F.col("rank") == 7).select("userId", F.col("score").alias("kth"))
+    better = scored.join(kth, "userId").join(recs.select("userId", "movieId"), ["userId", "movieId"], "left_anti")
+    assert better.where(F.col("p") > F.col("kth")).count() == 0
+
+
+def test_train_recommender_laws(spark, sf_dir, scratch):
+    recs = recommender.train_recommender(spark, sf_dir, out=f"{scratch}/train-recommender")
+    train = recommender.train_test_split(spark, sf_dir).where(~F.col("is_test"))
+    n_movies = train.select("movieId").distinct().count()
+    per_user = recs.groupBy("userId").agg(
+        F.count("*").alias("n"), F.countDistinct("movieId").alias("d"), F.min("rank").alias("lo"), F.max("rank").alias("hi")
+    )
+    k = min(10, n_movies)
+    assert per_user.where((F.col("n") != k) | (F.col("d") != k) | (F.col("lo") != 1) | (F.col("hi") != k)).count() == 0
+    assert per_user.count() == train.select("userId").distinct().count()
+    assert recs.join(train.select("movieId").distinct(), "movieId", "left_anti").count() == 0
+    from pyspark.sql import Window
+
+    prev = F.lag("score").over(Window.partitionBy("userId").orderBy("rank"))
+    assert recs.withColumn("prev", prev).where(F.col("prev") < F.col("score")).count() == 0
+    assert spark.read.parquet(f"{scratch}/train-recommender/recommendations").count() == recs.count()
