@@ -253,3 +253,12 @@ def test_lookup_slots_never_collide():
             taken[last] = task
     starts = sorted(s * 0.25 for s in taken)
     assert all(sum(1 for t in starts if w <= t < w + 1.0) <= 4 for w in starts)
+
+
+def test_lookup_records_under_a_uri_root(spark, scratch):
+    attempts = _stub_attempts(spark)
+    rows = metadata.lookup(attempts, metadata.recorded_fetch, f"file:{scratch}/uri-records", 2, 0.0).collect()
+    assert len(rows) == 5
+    import os
+
+    assert sorted(os.listdir(f"{scratch}/uri-records")) == ["part-00000.json", "part-00001.json"]
