@@ -50,7 +50,7 @@ def test_user_flood_report_writes_outputs(spark, duck, sf_dir, scratch):
 
 
 def _burst_fixture(spark):
-    """Movies rated once a day on days 0..169, then a burst on day 200."""
+    """Movies rated once a day on days 0..169, then a burst on day 200 (made-up ratings)."""
     plan = {1: (4.0, 30, 1.0), 2: (4.0, 29, 1.0), 3: (3.5, 30, 1.0), 4: (4.0, 30, 3.5), 99: (4.0, 30, 1.0)}
     rows = []
     for movie, (ordinary, burst, burst_rating) in plan.items():

@@ -23,6 +23,7 @@ ROW = st.tuples(
     st.one_of(st.none(), st.integers(-200_000, 400_000)),
 )
 SCHEMA = "userId bigint, movieId bigint, rating float, timestamp bigint"
+# A made-up catalogue for the generated ratings.
 MOVIES = [(m, f"Movie {m} ({1915 + 10 * m})", "Drama|Comedy" if m % 2 else "(no genres listed)|War") for m in range(1, 8)]
 
 

@@ -36,6 +36,7 @@ def test_movie_rating_report_writes_tables(spark, duck, sf_dir, scratch):
     assert spark.read.parquet(f"{out}/decade_ratings").count() > 0
 
 
+# Made-up catalogue and ratings for the test: odd titles (no year, two years, quotes, commas).
 MOVIES = [
     (1, "Alpha (1995)", "Comedy|Drama"),
     (2, "Beta, The (1999)", "Drama"),
