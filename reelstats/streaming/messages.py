@@ -91,3 +91,35 @@ def publish_ratings(ratings: DataFrame, path: str | None = None, kafka: dict[str
         messages.select("value", "topic").write.format("kafka").options(**kafka).save()
     else:
         messages.write.mode("overwrite").parquet(path)
+
+
+MAX_LAG_SECONDS = 86400
+MILLISECOND_FLOOR = 100_000_000_000
+
+
+def implausible_event_times(raw: DataFrame, max_lag_seconds: int = MAX_LAG_SECONDS) -> DataFrame:
+    """Messages whose payload time should not drive a watermark.
+
+    ``partition, offset, timestamp, broker_time, lag_seconds, reason`` with
+    ``lag_seconds`` = broker time minus payload time. Reasons: ``missing_time``
+    (a readable message without a time), ``milliseconds`` (a time at least
+    1e11 that lands within ``max_lag_seconds`` of the broker time once divided
+    by 1000), ``future`` and ``past`` (more than ``max_lag_seconds`` from the
+    broker time). Works on a stream as well as on a table.
+    """
+    decoded = raw.select(
+        "partition", "offset", F.col("timestamp").alias("broker_time"), decode_rating_message("value").alias("m")
+    )
+    ts = F.col("m.timestamp")
+    broker = F.unix_seconds("broker_time")
+    lag = broker - ts
+    readable = F.col("m.userId").isNotNull() | F.col("m.movieId").isNotNull() | F.col("m.rating").isNotNull()
+    reason = (
+        F.when(ts.isNull() & readable, F.lit("missing_time"))
+        .when((ts >= MILLISECOND_FLOOR) & (F.abs(broker - F.floor(ts / 1000)) <= max_lag_seconds), F.lit("milliseconds"))
+        .when(lag < -max_lag_seconds, F.lit("future"))
+        .when(lag > max_lag_seconds, F.lit("past"))
+    )
+    return decoded.select(
+        "partition", "offset", ts.alias("timestamp"), "broker_time", lag.alias("lag_seconds"), reason.alias("reason")
+    ).where(F.col("reason").isNotNull())
