@@ -8,6 +8,9 @@ union of all batches is the whole stream, once.
 
 ``late_drops`` compares a watermarked stream's final window counts with the
 batch counts of every message: the difference is what the watermark dropped.
+Spark judges a row late against the watermark of the *previous* micro-batch
+(the current one only evicts state), so a row is dropped once its window
+ended before the event time the stream had seen one batch earlier.
 """
 
 from __future__ import annotations

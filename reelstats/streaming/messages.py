@@ -97,6 +97,26 @@ MAX_LAG_SECONDS = 86400
 MILLISECOND_FLOOR = 100_000_000_000
 
 
+def time_check(raw: DataFrame, max_lag_seconds: int = MAX_LAG_SECONDS) -> F.Column:
+    """Why a raw message's payload time is implausible, or null when it is fine (see below)."""
+    m = decode_rating_message("value")
+    ts = m.getField("timestamp")
+    broker = F.unix_seconds("timestamp")
+    lag = broker - ts
+    readable = m.getField("userId").isNotNull() | m.getField("movieId").isNotNull() | m.getField("rating").isNotNull()
+    return (
+        F.when(ts.isNull() & readable, F.lit("missing_time"))
+        .when((ts >= MILLISECOND_FLOOR) & (F.abs(broker - F.floor(ts / 1000)) <= max_lag_seconds), F.lit("milliseconds"))
+        .when(lag < -max_lag_seconds, F.lit("future"))
+        .when(lag > max_lag_seconds, F.lit("past"))
+    )
+
+
+def plausible_messages(raw: DataFrame, max_lag_seconds: int = MAX_LAG_SECONDS) -> DataFrame:
+    """Raw messages whose payload time may drive a watermark (others: ``implausible_event_times``)."""
+    return raw.where(time_check(raw, max_lag_seconds).isNull())
+
+
 def implausible_event_times(raw: DataFrame, max_lag_seconds: int = MAX_LAG_SECONDS) -> DataFrame:
     """Messages whose payload time should not drive a watermark.
 
