@@ -262,3 +262,26 @@ def test_lookup_records_under_a_uri_root(spark, scratch):
     import os
 
     assert sorted(os.listdir(f"{scratch}/uri-records")) == ["part-00000.json", "part-00001.json"]
+
+
+def test_enrichment_stub_service(spark, scratch):
+    # Made-up links and service: id 11 answers with a nested object, id 13 fails.
+    links = spark.createDataFrame(
+        [(1, "0000001", 11), (2, "0000002", None), (3, "0000003", 13)], "movieId bigint, imdbId string, tmdbId bigint"
+    )
+
+    def stub(row):
+        if int(row["tmdbId"]) == 11:
+            return 200, '{"id": 11, "genres": [{"id": 1, "name": "Drama"}]}'
+        raise LookupError("service unavailable")
+
+    from reelstats.operators.catalogue import linked_movies
+
+    out = f"{scratch}/enrich-stub"
+    enriched = metadata.enrich_movies(spark, linked_movies(links), stub, out, limit=None, min_interval_s=0.0)
+    rows = {r["movieId"]: (r["payload"], r["error"]) for r in enriched.collect()}
+    assert set(rows) == {1, 3}
+    assert rows[3][0] is None and rows[3][1] == "service unavailable"
+    metadata.write_metadata(enriched, f"{out}/jsonl")
+    lines = [json.loads(r["value"]) for r in spark.read.text(f"{out}/jsonl").collect()]
+    assert lines == [{"id": 11, "genres": [{"id": 1, "name": "Drama"}], "ml_movieId": "1"}]
