@@ -37,8 +37,8 @@ def valid_rating(rating: str | Column = "rating", lo: float = 0.5, hi: float = 5
 
 
 def epoch_day(ts: str | Column = "timestamp") -> Column:
-    """Days since 1970-01-01, floored, so -1 second is day -1."""
-    return F.floor(_col(ts) / F.lit(SECONDS_PER_DAY)).cast("int")
+    """Days since 1970-01-01, floored, so -1 second is day -1; null when it does not fit an INT."""
+    return F.floor(_col(ts) / F.lit(SECONDS_PER_DAY)).try_cast("int")
 
 
 def day_to_date(day: str | Column = "day") -> Column:
@@ -46,9 +46,14 @@ def day_to_date(day: str | Column = "day") -> Column:
     return F.date_from_unix_date(_col(day))
 
 
+# Largest magnitude of Unix seconds a timestamp (microseconds in a long) can hold.
+MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
+
+
 def event_time(ts: str | Column = "timestamp") -> Column:
-    """Unix seconds as a UTC instant."""
-    return F.timestamp_seconds(_col(ts))
+    """Unix seconds as a UTC instant; null for seconds no timestamp can hold (instead of an overflow error)."""
+    t = _col(ts)
+    return F.when(F.abs(t) <= F.lit(MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(t))
 
 
 def release_year(title: str | Column = "title") -> Column:

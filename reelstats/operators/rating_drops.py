@@ -18,10 +18,15 @@ DROP_DEFAULTS = {"min_count": 30, "min_movie_avg": 3.3, "min_deviation": 0.8}
 
 
 def drop_base(ratings: DataFrame) -> DataFrame:
-    """Rows that count toward daily movie statistics: movie, time and a counted rating."""
-    return ratings.where(
-        F.col("movieId").isNotNull() & F.col("timestamp").isNotNull() & is_counted("rating")
-    ).select("movieId", epoch_day("timestamp").alias("day"), F.col("rating").cast("double").alias("rating"))
+    """Rows that count toward daily movie statistics: movie, time and a counted rating.
+
+    A timestamp so far out that its day number does not fit an INT has no day
+    and is left out.
+    """
+    day = epoch_day("timestamp")
+    return ratings.where(F.col("movieId").isNotNull() & day.isNotNull() & is_counted("rating")).select(
+        "movieId", day.alias("day"), F.col("rating").cast("double").alias("rating")
+    )
 
 
 def movie_daily_totals(ratings: DataFrame) -> DataFrame:

@@ -20,10 +20,14 @@ HISTOGRAM_BINS = 49
 
 
 def user_daily(ratings: DataFrame) -> DataFrame:
-    """``userId, day, date, cnt``: rows per user and UTC day; any rating, duplicates counted."""
+    """``userId, day, date, cnt``: rows per user and UTC day; any rating, duplicates counted.
+
+    A timestamp whose day number does not fit an INT is left out.
+    """
+    day = epoch_day("timestamp")
     counts = (
-        ratings.where(F.col("userId").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("userId", epoch_day("timestamp").alias("day"))
+        ratings.where(F.col("userId").isNotNull() & day.isNotNull())
+        .groupBy("userId", day.alias("day"))
         .agg(F.count("*").alias("cnt"))
     )
     return counts.select("userId", "day", day_to_date("day").alias("date"), "cnt")

@@ -145,3 +145,16 @@ def test_window_edges_and_exact_one_star(spark):
     bombs = windows.detect_rating_bombs(windows.with_event_time(events), watermark=None).collect()
     assert [(r["movieId"], r["count_1_star"]) for r in bombs] == [(7, 3)]
     assert bombs[0]["window_start"].timestamp() == 1200
+
+
+def test_extreme_timestamps_do_not_fail(spark):
+    # Made-up rows with timestamps no day number or timestamp can hold, next to a normal one.
+    ratings = spark.createDataFrame(
+        [(1, 5, 1.0, 10**17), (1, 5, 1.0, -(10**17)), (2, 5, 1.0, 9_223_372_036_854_775_000), (3, 5, 4.0, 100)],
+        "userId bigint, movieId bigint, rating float, timestamp bigint",
+    )
+    assert [(r["day"], r["cnt"]) for r in rd.movie_daily(ratings).collect()] == [(0, 1)]
+    assert [(r["userId"], r["cnt"]) for r in ua.user_daily(ratings).collect()] == [(3, 1)]
+    times = [r["event_time"] for r in windows.with_event_time(ratings).collect()]
+    assert times[:3] == [None, None, None] and times[3] is not None
+    assert windows.detect_user_floods(windows.with_event_time(ratings), watermark=None).count() == 0
