@@ -99,14 +99,20 @@ MILLISECOND_FLOOR = 100_000_000_000
 
 def time_check(raw: DataFrame, max_lag_seconds: int = MAX_LAG_SECONDS) -> F.Column:
     """Why a raw message's payload time is implausible, or null when it is fine (see below)."""
-    m = decode_rating_message("value")
+    return _reason(decode_rating_message("value"), F.unix_seconds("timestamp"), max_lag_seconds)
+
+
+def _reason(m: F.Column, broker: F.Column, max_lag_seconds: int) -> F.Column:
     ts = m.getField("timestamp")
-    broker = F.unix_seconds("timestamp")
-    lag = broker - ts
+    # Compared as doubles: an absurd payload time must not overflow the subtraction.
+    lag = broker.cast("double") - ts.cast("double")
     readable = m.getField("userId").isNotNull() | m.getField("movieId").isNotNull() | m.getField("rating").isNotNull()
     return (
         F.when(ts.isNull() & readable, F.lit("missing_time"))
-        .when((ts >= MILLISECOND_FLOOR) & (F.abs(broker - F.floor(ts / 1000)) <= max_lag_seconds), F.lit("milliseconds"))
+        .when(
+            (ts >= MILLISECOND_FLOOR) & (F.abs(broker.cast("double") - F.floor(ts / 1000).cast("double")) <= max_lag_seconds),
+            F.lit("milliseconds"),
+        )
         .when(lag < -max_lag_seconds, F.lit("future"))
         .when(lag > max_lag_seconds, F.lit("past"))
     )
@@ -130,16 +136,13 @@ def implausible_event_times(raw: DataFrame, max_lag_seconds: int = MAX_LAG_SECON
     decoded = raw.select(
         "partition", "offset", F.col("timestamp").alias("broker_time"), decode_rating_message("value").alias("m")
     )
-    ts = F.col("m.timestamp")
     broker = F.unix_seconds("broker_time")
-    lag = broker - ts
-    readable = F.col("m.userId").isNotNull() | F.col("m.movieId").isNotNull() | F.col("m.rating").isNotNull()
-    reason = (
-        F.when(ts.isNull() & readable, F.lit("missing_time"))
-        .when((ts >= MILLISECOND_FLOOR) & (F.abs(broker - F.floor(ts / 1000)) <= max_lag_seconds), F.lit("milliseconds"))
-        .when(lag < -max_lag_seconds, F.lit("future"))
-        .when(lag > max_lag_seconds, F.lit("past"))
-    )
+    reason = _reason(F.col("m"), broker, max_lag_seconds)
     return decoded.select(
-        "partition", "offset", ts.alias("timestamp"), "broker_time", lag.alias("lag_seconds"), reason.alias("reason")
+        "partition",
+        "offset",
+        F.col("m.timestamp").alias("timestamp"),
+        "broker_time",
+        F.try_subtract(broker, F.col("m.timestamp")).alias("lag_seconds"),
+        reason.alias("reason"),
     ).where(F.col("reason").isNotNull())
