@@ -9,7 +9,7 @@ no-op, which is what makes the backfill equal to the stream's final answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import at_least, event_time, is_bomb_rating
@@ -93,10 +93,14 @@ def as_alerts(counts: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def alert_message() -> Column:
+    """Readable text of an alert row (``kind, key_id, window_start, count``)."""
+    start = F.col("window_start").cast("string")
+    return F.when(
+        F.col("kind") == "rating_bomb", F.format_string(ALERT_KINDS["rating_bomb"][2], "key_id", "count", start)
+    ).otherwise(F.format_string(ALERT_KINDS["user_flood"][2], "key_id", "count", start))
+
+
 def format_alerts(alerts: DataFrame) -> DataFrame:
     """Readable alert records ``kind, key_id, window_start, count, message``."""
-    message = F.when(
-        F.col("kind") == "rating_bomb",
-        F.format_string(ALERT_KINDS["rating_bomb"][2], "key_id", "count", F.col("window_start").cast("string")),
-    ).otherwise(F.format_string(ALERT_KINDS["user_flood"][2], "key_id", "count", F.col("window_start").cast("string")))
-    return alerts.select("kind", "key_id", "window_start", "count", message.alias("message"))
+    return alerts.select("kind", "key_id", "window_start", "count", alert_message().alias("message"))
