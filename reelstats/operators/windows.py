@@ -70,6 +70,21 @@ def detect_user_floods(
     return counts.where(at_least("count_user", min_count))
 
 
+def bomb_participants(events: DataFrame, rating: float = BOMB_RATING, min_count: int = BOMB_MIN_COUNT, size: str = WINDOW) -> DataFrame:
+    """Users behind each rating-bomb window: ``window_start, window_end, movieId, userId, messages``.
+
+    One-star messages are joined to the detected windows on (window, movie);
+    both sides are keyed by window and movie, so a hot movie spreads over its
+    windows. Messages without a user id are left out.
+    """
+    stars = events.where(
+        is_bomb_rating("rating", rating) & F.col("movieId").isNotNull() & F.col("event_time").isNotNull()
+    ).select(F.window("event_time", size).start.alias("window_start"), "movieId", "userId")
+    bombs = detect_rating_bombs(events, rating, min_count, size, watermark=None).select("window_start", "window_end", "movieId")
+    joined = stars.where(F.col("userId").isNotNull()).join(bombs, ["window_start", "movieId"])
+    return joined.groupBy("window_start", "window_end", "movieId", "userId").agg(F.count("*").alias("messages"))
+
+
 def movie_window_counts(events: DataFrame, size: str = WINDOW, watermark: str | None = WATERMARK) -> DataFrame:
     """Stateful count of ratings per movie and window, without a threshold."""
     return windowed_count(events, "movieId", "cnt", size, watermark)
