@@ -135,10 +135,13 @@ def timeline_of(daily_totals: DataFrame, movie: DataFrame) -> DataFrame:
     """Daily history ``movieId, date, cnt, avg_rating`` of the movie(s) in ``movie``, in date order.
 
     ``movie`` is at most one row (a top-1 result), so broadcasting it is safe.
+    An inner join (not a semi join, which Catalyst would push below the daily
+    aggregate) keeps this branch on the same daily totals as the ranking, so
+    Spark reuses that shuffle instead of scanning the ratings again.
     """
     chosen = F.broadcast(movie.select("movieId").distinct())
     return (
-        daily_totals.join(chosen, "movieId", "left_semi")
+        daily_totals.join(chosen, "movieId", "inner")
         .select("movieId", day_to_date("day").alias("date"), "cnt", (F.col("dsum") / F.col("cnt")).alias("avg_rating"))
         .orderBy("date")
     )
