@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstats.operators import cleaning
 from reelstats.recommend import als
@@ -94,11 +93,7 @@ def train_recommender(spark: SparkSession, base: str, out: str | None = None) ->
 def score_stored_model(spark: SparkSession, clean: DataFrame, model_path: str) -> DataFrame:
     """``test_rows, scored_rows, rmse`` of a stored model on the rebuilt test side."""
     model = als.load_model(model_path)
-    test = als.test_side(als.split_ratings(clean))
-    scored = als.rmse(als.predict(model, test)).select(F.struct("scored_rows", "rmse")).scalar()
-    return test.agg(F.count("*").alias("test_rows")).select(
-        "test_rows", scored.getField("scored_rows").alias("scored_rows"), scored.getField("rmse").alias("rmse")
-    )
+    return als.score_summary(model, als.test_side(als.split_ratings(clean)))
 
 
 def evaluate_recommender(spark: SparkSession, base: str, model_path: str | None = None, out: str | None = None) -> DataFrame:

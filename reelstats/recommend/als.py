@@ -125,6 +125,21 @@ def rmse(predictions: DataFrame) -> DataFrame:
     return predictions.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count("*").alias("scored_rows"))
 
 
+def score_summary(model: ALSModel, test: DataFrame) -> DataFrame:
+    """``test_rows, scored_rows, rmse`` in one pass over ``test``.
+
+    Pairs the model cannot score get a NaN prediction here (instead of being
+    dropped), so the same aggregate counts every test row and scores the rest.
+    """
+    keep_all = model.copy({model.coldStartStrategy: "nan"})
+    scored = keep_all.transform(_as_int_ids(test.select("userId", "movieId", "rating")))
+    ok = F.col("prediction").isNotNull() & ~F.isnan("prediction")
+    err = F.when(ok, F.col("prediction").cast("double") - F.col("rating").cast("double"))
+    return scored.agg(
+        F.count("*").alias("test_rows"), F.count(err).alias("scored_rows"), F.sqrt(F.avg(err * err)).alias("rmse")
+    )
+
+
 RECS_TYPE = "array<struct<movieId:bigint,rating:float>>"
 
 

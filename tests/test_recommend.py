@@ -154,3 +154,13 @@ def test_train_recommender_laws(spark, sf_dir, scratch):
     prev = F.lag("score").over(Window.partitionBy("userId").orderBy("rank"))
     assert recs.withColumn("prev", prev).where(F.col("prev") < F.col("score")).count() == 0
     assert spark.read.parquet(f"{scratch}/train-recommender/recommendations").count() == recs.count()
+
+
+def test_score_summary_matches_separate_counts(spark, sf_dir):
+    split, model = recommender._fit(spark, sf_dir)
+    test = als.test_side(split)
+    one = als.score_summary(model, test).first()
+    sep = als.rmse(als.predict(model, test)).first()
+    assert one["test_rows"] == test.count()
+    assert one["scored_rows"] == sep["scored_rows"]
+    assert one["rmse"] == pytest.approx(sep["rmse"], rel=1e-12)
