@@ -177,18 +177,18 @@ def taste_recovery(
     """
     split = split_ratings(ratings, seed)
     model = train_als(train_side(split))
-    test = test_side(split)
-    scored = rmse(predict(model, test)).select("rmse").scalar()
-    spread = test.agg(F.count("*").alias("test_rows"), F.stddev_pop("rating").alias("test_std"))
+    keep_all = model.copy({model.coldStartStrategy: "nan"})
+    scored = keep_all.transform(_as_int_ids(test_side(split).select("userId", "movieId", "rating")))
+    ok = F.col("prediction").isNotNull() & ~F.isnan("prediction")
+    err = F.when(ok, F.col("prediction").cast("double") - F.col("rating").cast("double"))
     recs = flatten(recommend_all(model, k))
     in_group = (
         recs.join(user_groups.withColumnRenamed("grp", "ugrp"), "userId")
         .join(movie_groups.withColumnRenamed("grp", "mgrp"), "movieId")
         .agg(F.avg((F.col("ugrp") == F.col("mgrp")).cast("double")).alias("group_share"))
     )
-    return spread.select(
-        "test_rows",
-        "test_std",
-        scored.alias("test_rmse"),
-        in_group.select("group_share").scalar().alias("group_share"),
-    )
+    return scored.agg(
+        F.count("*").alias("test_rows"),
+        F.stddev_pop("rating").alias("test_std"),
+        F.sqrt(F.avg(err * err)).alias("test_rmse"),
+    ).select("test_rows", "test_std", "test_rmse", in_group.select("group_share").scalar().alias("group_share"))
