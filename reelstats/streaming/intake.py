@@ -24,18 +24,28 @@ from reelstats.streaming.monitor import BatchFolderSink
 
 
 def start_paced_intake(
-    spark: SparkSession, folder: str, out: str, max_files_per_trigger: int = 1, file_glob: str | None = None
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    max_files_per_trigger: int = 1,
+    file_glob: str | None = None,
+    trigger: str | None = None,
 ) -> StreamingQuery:
-    """Parse the message files at most ``max_files_per_trigger`` per micro-batch into ``out/sink``."""
+    """Parse the message files at most ``max_files_per_trigger`` per micro-batch into ``out/sink``.
+
+    Without ``trigger`` the query drains what is there and stops; with one
+    (``"12 seconds"``) it keeps running. Offsets live in ``out/checkpoint``,
+    so a restart continues where the last run stopped.
+    """
     raw = messages.read_message_files(spark, folder, file_glob, max_files_per_trigger)
     parsed = messages.parse_messages(raw)
-    return (
+    writer = (
         parsed.writeStream.outputMode("append")
         .option("checkpointLocation", f"{out}/checkpoint")
         .foreachBatch(BatchFolderSink(f"{out}/sink"))
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def intake_rows(spark: SparkSession, out: str) -> DataFrame:
