@@ -25,6 +25,13 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def read_parquet(spark: SparkSession, path: str, columns: list[str] | None = None, schema=None) -> DataFrame:
+    """Columnar scan of any Parquet dataset, reading only ``columns`` when given."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
+    return df.select(*columns) if columns else df
+
+
 def ratings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ratings")
 

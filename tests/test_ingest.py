@@ -285,3 +285,11 @@ def test_enrichment_stub_service(spark, scratch):
     metadata.write_metadata(enriched, f"{out}/jsonl")
     lines = [json.loads(r["value"]) for r in spark.read.text(f"{out}/jsonl").collect()]
     assert lines == [{"id": 11, "genres": [{"id": 1, "name": "Drama"}], "ml_movieId": "1"}]
+
+
+def test_read_parquet_prunes_columns(spark, sf_dir):
+    from reelstats.sources import tables
+
+    df = tables.read_parquet(spark, f"{sf_dir}/ratings.parquet", ["movieId", "rating"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert df.columns == ["movieId", "rating"] and "ReadSchema: struct<movieId:bigint,rating:float>" in plan
