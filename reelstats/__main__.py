@@ -5,6 +5,7 @@
     python -m reelstats run rating_drop_detection /data/ratings-service --write /shared/out/drops
     python -m reelstats monitor --kafka broker:9092 --partitions 12 --out /shared/monitor
     python -m reelstats monitor --files /landing/messages --out /shared/monitor
+    python -m reelstats files clean_rating_files /landing/ratings-csv --out /shared/clean
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from reelstats.plans import catalogue, drops, enrichment, floods, recommender, reports, streams
+from reelstats.plans import catalogue, drops, enrichment, files, floods, recommender, reports, streams
 
 JOB_MODULES = (reports, drops, floods, catalogue, enrichment, streams, recommender)
 
@@ -41,6 +42,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--write", help="write the result as Parquet here (replacing it)")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
+    arrived = sub.add_parser("files", help="run a job over a folder of newly arrived ratings CSV files")
+    arrived.add_argument("job", choices=["clean_rating_files", "train_and_evaluate"])
+    arrived.add_argument("csv_folder")
+    arrived.add_argument("--out", required=True, help="shared folder for the job's outputs")
+    arrived.add_argument("--show", type=int, default=20)
+    arrived.add_argument("--master")
     mon = sub.add_parser("monitor", help="run the rating-bomb and flood detectors until one stops")
     source = mon.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", help="bootstrap servers of the ratings topic")
@@ -69,6 +76,10 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show, truncate=False)
         return 0
 
+    if args.command == "files":
+        getattr(files, args.job)(spark, args.csv_folder, args.out).show(args.show, truncate=False)
+        return 0
+
     from reelstats.streaming import messages, monitor
 
     if args.kafka:
