@@ -60,6 +60,14 @@ def _as_int_ids(df: DataFrame, ids: tuple[str, ...] = ("userId", "movieId")) ->
     return checked
 
 
+def _scorable_ids(df: DataFrame, ids: tuple[str, ...] = ("userId", "movieId")) -> DataFrame:
+    """Rows whose ids fit in 32 bits, cast for the model; others cannot be in it (cold start)."""
+    kept = df
+    for c in ids:
+        kept = kept.where(F.col(c).between(-INT_MAX - 1, INT_MAX))
+    return kept.withColumns({c: F.col(c).cast("int") for c in ids})
+
+
 def train_als(
     train: DataFrame,
     rank: int = RANK,
@@ -113,7 +121,7 @@ def model_factors(model: ALSModel) -> DataFrame:
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     """Score ``pairs``; rows whose user or movie the model has not seen are dropped."""
-    scored = model.transform(_as_int_ids(pairs))
+    scored = model.transform(_scorable_ids(pairs))
     return scored.where(F.col("prediction").isNotNull() & ~F.isnan("prediction")).withColumns(
         {"userId": F.col("userId").cast("bigint"), "movieId": F.col("movieId").cast("bigint")}
     )
@@ -151,7 +159,7 @@ def recommend_all(model: ALSModel, k: int = 10) -> DataFrame:
 
 def recommend_for(model: ALSModel, users: DataFrame, k: int = 7) -> DataFrame:
     """Top ``k`` for the distinct non-null users of ``users``; users the model never saw get no row."""
-    asked = _as_int_ids(users.where(F.col("userId").isNotNull()).select("userId"), ("userId",)).distinct()
+    asked = _scorable_ids(users.where(F.col("userId").isNotNull()).select("userId"), ("userId",)).distinct()
     recs = model.recommendForUserSubset(asked, k)
     return flatten(recs.select(F.col("userId").cast("bigint").alias("userId"), F.col("recommendations").cast(RECS_TYPE).alias("recommendations")))
 

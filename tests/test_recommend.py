@@ -164,3 +164,12 @@ def test_score_summary_matches_separate_counts(spark, sf_dir):
     assert one["test_rows"] == test.count()
     assert one["scored_rows"] == sep["scored_rows"]
     assert one["rmse"] == pytest.approx(sep["rmse"], rel=1e-12)
+
+
+def test_serving_treats_out_of_range_ids_as_cold_start(spark, planted):
+    ratings, _, _ = planted
+    model = als.train_als(als.train_side(als.split_ratings(ratings)))
+    asked = spark.createDataFrame([(3,), (2**40,)], "userId bigint")
+    assert {r["userId"] for r in als.recommend_for(model, asked, 3).collect()} == {3}
+    pairs = spark.createDataFrame([(3, 5, 5.0), (2**40, 5, 5.0), (3, 2**40, 5.0)], "userId bigint, movieId bigint, rating float")
+    assert [(r["userId"], r["movieId"]) for r in als.predict(model, pairs).collect()] == [(3, 5)]
