@@ -139,3 +139,17 @@ def test_aggregate_precedes_explode(spark, sf_dir):
     generate_at = plan.index("Generate explode")
     first_agg_below = plan.index("HashAggregate", generate_at)
     assert "Scan parquet" in plan[first_agg_below:] or "FileScan parquet" in plan[first_agg_below:]
+
+
+def test_worst_drop_timeline_reuses_the_daily_shuffle(spark, sf_dir):
+    df = drops.worst_drop_timeline(spark, sf_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+
+
+def test_histogram_reuses_the_user_day_shuffle(spark, sf_dir):
+    df = floods.user_daily_histogram(spark, sf_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan or "ReusedSubquery" in plan
