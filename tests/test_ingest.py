@@ -293,3 +293,43 @@ def test_read_parquet_prunes_columns(spark, sf_dir):
     df = tables.read_parquet(spark, f"{sf_dir}/ratings.parquet", ["movieId", "rating"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert df.columns == ["movieId", "rating"] and "ReadSchema: struct<movieId:bigint,rating:float>" in plan
+
+
+def test_http_fetch_keeps_the_key_out_of_urls_and_errors(monkeypatch):
+    import urllib.error
+    import urllib.request
+
+    # A made-up access key for the test; no request leaves the process.
+    monkeypatch.setenv("METADATA_API_KEY", "made-up-secret-123")
+    seen = {}
+
+    class _Answer:
+        status = 200
+
+        def read(self):
+            return b'{"id": 11}'
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_ok(request, timeout):
+        seen["url"] = request.full_url
+        seen["auth"] = request.get_header("Authorization")
+        return _Answer()
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_ok)
+    fetch = metadata.http_fetch("http://metadata-service/3/")
+    assert fetch({"movieId": 1, "tmdbId": 11}) == (200, '{"id": 11}')
+    assert seen["url"] == "http://metadata-service/3/movie/11?language=en-US"
+    assert "made-up-secret-123" not in seen["url"] and seen["auth"] == "Bearer made-up-secret-123"
+
+    def fake_down(request, timeout):
+        raise urllib.error.URLError("connection refused for key made-up-secret-123")
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_down)
+    with pytest.raises(LookupError) as err:
+        fetch({"movieId": 1, "tmdbId": 11})
+    assert "made-up-secret-123" not in str(err.value) and "11" in str(err.value)
