@@ -71,3 +71,21 @@ def late_drops(streamed: DataFrame, everything: DataFrame, key: str = "movieId",
         F.coalesce("counted", F.lit(0)).alias("counted"),
         (F.col(count_col) - F.coalesce("counted", F.lit(0))).alias("dropped"),
     ).where(F.col("dropped") > 0)
+
+
+def alert_gaps(streamed: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Alerts the stream raised with a lower count than the backfill, or not at all.
+
+    Both inputs are ``kind, window_start, window_end, key_id, count``. Output:
+    ``kind, window_start, key_id, streamed_count, backfill_count, status`` with
+    status ``missed`` (no streamed alert) or ``lower``; equal alerts are left out.
+    """
+    s = streamed.select("kind", "window_start", "key_id", F.col("count").alias("streamed_count"))
+    b = backfill.select("kind", "window_start", "key_id", F.col("count").alias("backfill_count"))
+    joined = b.join(s, ["kind", "window_start", "key_id"], "left")
+    status = F.when(F.col("streamed_count").isNull(), F.lit("missed")).when(
+        F.col("streamed_count") < F.col("backfill_count"), F.lit("lower")
+    )
+    return joined.select(
+        "kind", "window_start", "key_id", "streamed_count", "backfill_count", status.alias("status")
+    ).where(F.col("status").isNotNull())
