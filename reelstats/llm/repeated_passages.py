@@ -80,6 +80,20 @@ def count_cells(once: np.ndarray, more: np.ndarray, cells: np.ndarray) -> None:
             once[places] |= bits
 
 
+def pack_bits(bits: np.ndarray) -> bytes:
+    """A sparse bit set as the gaps between its bits, which compress better than the bits do."""
+    gaps = np.diff(np.flatnonzero(np.unpackbits(bits)), prepend=0).astype("<u4")
+    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_bits(packed: bytes, size: int) -> np.ndarray:
+    """The bit set of ``size`` bytes that ``pack_bits`` was given."""
+    gaps = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    bits = np.zeros(8 * size, bool)
+    bits[np.cumsum(gaps, dtype=np.int64)] = True
+    return np.packbits(bits)
+
+
 def sketch_task(window: int, bits: int):
     """A function for ``mapInArrow``: the sketch of a task's texts, in parts."""
 
@@ -104,39 +118,40 @@ def sketch_task(window: int, bits: int):
                     size = 0
         if waiting:
             count()
-        pack = zstandard.ZstdCompressor(level=1).compress
         for number, (a, b) in enumerate(zip(once.reshape(2 * SKETCH_PARTS, -1), more.reshape(2 * SKETCH_PARTS, -1))):
             if a.any():
                 yield pa.RecordBatch.from_pydict(
-                    {"part": pa.array([number], pa.int32()), "once": [pack(a.tobytes())], "more": [pack(b.tobytes())]}
+                    {"part": pa.array([number], pa.int32()), "once": [pack_bits(a)], "more": [pack_bits(b)]}
                 )
 
     return run
 
 
-def merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow`` over sketch parts sorted by number: one merged part of each."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    pack = zstandard.ZstdCompressor(level=1).compress
-    number, once, more = None, None, None
+def merge_parts(size: int):
+    """A function for ``mapInArrow`` over sketch parts sorted by number: one merged part of ``size`` bytes for each."""
 
-    def merged() -> pa.RecordBatch:
-        data = {"part": pa.array([number], pa.int32()), "once": [b""], "more": [pack(more.tobytes())]}
-        return pa.RecordBatch.from_pydict(data)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, once, more = None, None, None
 
-    for batch in batches:
-        for row in range(len(batch)):
-            part = batch["part"][row].as_py()
-            a, b = (np.frombuffer(unpack(batch[name][row].as_py()), np.uint8) for name in ("once", "more"))
-            if part == number:
-                more |= b | once & a
-                once |= a
-            else:
-                if number is not None:
-                    yield merged()
-                number, once, more = part, a.copy(), b.copy()
-    if number is not None:
-        yield merged()
+        def merged() -> pa.RecordBatch:
+            data = {"part": pa.array([number], pa.int32()), "once": [b""], "more": [pack_bits(more)]}
+            return pa.RecordBatch.from_pydict(data)
+
+        for batch in batches:
+            for row in range(len(batch)):
+                part = batch["part"][row].as_py()
+                a, b = (unpack_bits(batch[name][row].as_py(), size) for name in ("once", "more"))
+                if part == number:
+                    more |= b | once & a
+                    once |= a
+                else:
+                    if number is not None:
+                        yield merged()
+                    number, once, more = part, a, b
+        if number is not None:
+            yield merged()
+
+    return run
 
 
 def repeated_cells(texts: DataFrame, window: int) -> tuple[int, np.ndarray]:
@@ -144,10 +159,11 @@ def repeated_cells(texts: DataFrame, window: int) -> tuple[int, np.ndarray]:
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(MAX_SKETCH_BITS, max(16, math.ceil(math.log2(characters + 1))))
     parts = texts.mapInArrow(sketch_task(window, bits), PART)
-    merged = parts.repartition("part").sortWithinPartitions("part").mapInArrow(merge_parts, PART)
-    more = np.zeros((2 * SKETCH_PARTS, (1 << bits) // 8 // SKETCH_PARTS), np.uint8)
+    size = (1 << bits) // 8 // SKETCH_PARTS
+    merged = parts.repartition("part").sortWithinPartitions("part").mapInArrow(merge_parts(size), PART)
+    more = np.zeros((2 * SKETCH_PARTS, size), np.uint8)
     for part in merged.select("part", "more").toLocalIterator():
-        more[part["part"]] = np.frombuffer(zstandard.ZstdDecompressor().decompress(part["more"]), np.uint8)
+        more[part["part"]] = unpack_bits(bytes(part["more"]), size)
     return bits, more.reshape(2, -1)
 
 
