@@ -69,7 +69,7 @@ def disclosing_words(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     pairs = stored(together.where(F.col("both") >= MIN_SURROUNDINGS).join(values, "value"), "near-values")
 
     all_words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    spread = all_words.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("spread"))
+    spread = all_words.groupBy("word").agg(F.count("*").alias("spread"))
     size = docs.select(F.count("*").alias("documents"))
     # log2 p(word | value) / p(word), over -log2 p(value)
     gain = F.log2(F.col("both") / F.col("mentioned") * F.col("documents") / F.col("spread"))
