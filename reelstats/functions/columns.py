@@ -53,7 +53,7 @@ MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
 def event_time(ts: str | Column = "timestamp") -> Column:
     """Unix seconds as a UTC instant; null for seconds no timestamp can hold (instead of an overflow error)."""
     t = _col(ts)
-    return F.when(F.abs(t) <= F.lit(MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(t))
+    return F.when(t.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(t))
 
 
 def release_year(title: str | Column = "title") -> Column:

@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.schemas import RAW_RATING_FIELDS
-
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Options for reading ratings CSV: RFC 4180 quoting ("" inside quotes), no
 # comment character, values kept verbatim (no trimming).
@@ -72,7 +70,7 @@ def type_raw_fields(raw: DataFrame) -> DataFrame:
 def strip_one_cr(line: str | Column) -> Column:
     """Remove one trailing carriage return."""
     t = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(t, "\r$", "")
+    return F.regexp_replace(t, r"\r\z", "")
 
 
 def split_csv_line(line: str | Column) -> Column:
@@ -80,10 +78,6 @@ def split_csv_line(line: str | Column) -> Column:
     return F.from_csv(strip_one_cr(line), RAW_FIELDS_DDL, CSV_OPTIONS)
 
 
-def raw_field_names() -> list[str]:
-    return [f.name for f in RAW_RATING_FIELDS.fields]
-
-
 def decode_rating_message(value: str | Column = "value") -> Column:
     """UTF-8 JSON message bytes to a struct of the four rating fields.
 
@@ -94,7 +88,8 @@ def decode_rating_message(value: str | Column = "value") -> Column:
     text = v.cast("string")
     parsed = F.from_json(text, MESSAGE_PAYLOAD, JSON_OPTIONS)
     # The parser stops after the first complete object; text after it makes the message invalid.
-    whole_object = text.rlike(JSON_OBJECT_SHAPE)
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole_object = text.rlike(JSON_OBJECT_SHAPE) & F.coalesce(one_value, F.lit(False))
     return F.when(parsed.isNotNull() & whole_object, parsed).otherwise(
         F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_PAYLOAD.fields])
     )

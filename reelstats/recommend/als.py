@@ -94,8 +94,9 @@ def train_als(
         coldStartStrategy="drop",
         implicitPrefs=False,
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    # A block is one task's share of the ratings, so a larger cluster gets more and smaller ones.
+    num_blocks = num_blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
+    als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     return als.fit(_as_int_ids(train.select("userId", "movieId", "rating")))
 
 

@@ -21,15 +21,18 @@ TRIGGER_SECONDS = 12
 
 
 def read_message_files(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream message records from the Parquet files in ``folder`` (those matching ``file_glob``)."""
+    """Stream message records from the Parquet files in ``path`` (those matching ``file_glob``).
+
+    ``path`` may be a pattern; each match can be a file or a folder of files.
+    """
     reader = spark.readStream.schema(RATING_MESSAGES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def kafka_intake_options(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import compare_with_sql
+from frame_comparison import compare_with_sql
 from reelstats.operators import rating_drops as rd
 from reelstats.operators import user_activity as ua
 from reelstats.operators import windows

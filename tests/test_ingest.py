@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import compare_with_sql
+from frame_comparison import compare_with_sql
 from reelstats.operators import cleaning, quality
 from reelstats.plans import catalogue, enrichment, reference_sql
 from reelstats.sources import csv_files, metadata
@@ -37,7 +37,7 @@ def test_job_matches_sql(spark, duck, sf_dir, name):
 
 
 def test_odd_tables_clean_and_roundtrip(spark):
-    from conftest import data_dir, duck_for
+    from frame_comparison import data_dir, duck_for
 
     odd = data_dir("odd")
     con = duck_for(odd)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import compare_with_sql
+from frame_comparison import compare_with_sql
 from reelstats.plans import files, recommender, reference_sql
 from reelstats.recommend import als
 
