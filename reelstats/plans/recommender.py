@@ -6,15 +6,22 @@ hash split by any later job, so evaluation never scores training rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import cleaning
 from reelstats.recommend import als
-from reelstats.session import run_dir
+from reelstats.session import run_dir, work_root
 from reelstats.sources import tables
 
 
+def model_path_for(spark: SparkSession, base: str, job: str = "train_recommender") -> str:
+    """Where ``job`` keeps its model of the tables under ``base``: the same place in every run."""
+    return f"{work_root(spark)}/models/{job}-{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _split(spark: SparkSession, base: str) -> DataFrame:
     return als.split_ratings(cleaning.clean_ratings(tables.ratings(spark, base)))
 
@@ -31,9 +38,8 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
 
 def train_als_model(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Fit on the train side, store the model (overwriting), return its user and item factors."""
-    out = out or run_dir(spark, "train_als_model")
     _, model = _fit(spark, base)
-    als.save_model(model, f"{out}/model")
+    als.save_model(model, f"{out}/model" if out else model_path_for(spark, base, "train_als_model"))
     return als.model_factors(model)
 
 
@@ -70,13 +76,13 @@ def als_recommend_users(spark: SparkSession, base: str, k: int = 7) -> DataFrame
     return als.recommend_for(model, tables.recommend_requests(spark, base), k)
 
 
-def fit_and_recommend(spark: SparkSession, clean: DataFrame, out: str, k: int = 10) -> DataFrame:
-    """Split, fit on the train side, store the model under ``out/model`` and write ``k`` per user.
+def fit_and_recommend(spark: SparkSession, clean: DataFrame, out: str, k: int = 10, model_path: str | None = None) -> DataFrame:
+    """Split, fit on the train side, store the model at ``model_path`` (``out/model``) and write ``k`` per user.
 
     Fails when the model produces no recommendation.
     """
     model = als.train_als(als.train_side(als.split_ratings(clean)))
-    als.save_model(model, f"{out}/model")
+    als.save_model(model, model_path or f"{out}/model")
     als.flatten(als.recommend_all(model, k)).write.mode("overwrite").parquet(f"{out}/recommendations")
     recs = spark.read.parquet(f"{out}/recommendations")
     if recs.isEmpty():
@@ -85,9 +91,13 @@ def fit_and_recommend(spark: SparkSession, clean: DataFrame, out: str, k: int =
 
 
 def train_recommender(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Clean, split, fit, store the model and recommend ten movies to every trained user."""
+    """Clean, split, fit, store the model and recommend ten movies to every trained user.
+
+    Without ``out`` the model replaces the one that ``evaluate_recommender`` loads for these tables.
+    """
+    model_path = None if out else model_path_for(spark, base)
     out = out or run_dir(spark, "train_recommender")
-    return fit_and_recommend(spark, cleaning.clean_ratings(tables.ratings(spark, base)), out)
+    return fit_and_recommend(spark, cleaning.clean_ratings(tables.ratings(spark, base)), out, model_path=model_path)
 
 
 def score_stored_model(spark: SparkSession, clean: DataFrame, model_path: str) -> DataFrame:
@@ -100,14 +110,12 @@ def evaluate_recommender(spark: SparkSession, base: str, model_path: str | None
     """Reload the stored model, rebuild the test split, report hold-out RMSE and write
     seven recommendations per requested known user.
 
-    Without ``model_path`` the training job runs first into this run's folder.
-    A missing model is an error.
+    Without ``model_path`` that is the model ``train_recommender`` stored last for
+    these tables. A missing model is an error.
     """
     out = out or run_dir(spark, "evaluate_recommender")
     clean = cleaning.clean_ratings(tables.ratings(spark, base))
-    if model_path is None:
-        fit_and_recommend(spark, clean, f"{out}/trained")
-        model_path = f"{out}/trained/model"
+    model_path = model_path or model_path_for(spark, base)
     summary = score_stored_model(spark, clean, model_path)
     als.recommend_for(als.load_model(model_path), tables.recommend_requests(spark, base), 7).write.mode("overwrite").parquet(
         f"{out}/requested_recommendations"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 
 import pytest
@@ -182,14 +183,50 @@ def test_enrichment_stops_at_limit_and_records_errors(spark, scratch):
     assert sorted(obj["ml_movieId"] for obj in lines) == ["1", "5"]
 
 
-def test_enrichment_rate_limit(spark, scratch):
-    start = time.monotonic()
-    enriched = metadata.enrich_movies(
-        spark, _stub_attempts(spark), metadata.recorded_fetch, f"{scratch}/enrich-rate", limit=None, min_interval_s=0.25, tasks=2
+def test_no_second_holds_more_than_four_lookups(spark, scratch):
+    attempts = spark.range(14).select(F.col("id").alias("movieId"), F.col("id").alias("tmdbId"))
+
+    def timed_fetch(row):
+        return 200, str(time.time())
+
+    answers = metadata.lookup(attempts, timed_fetch, f"{scratch}/enrich-rate", 4).collect()
+    starts = sorted(float(row["body"]) for row in answers)
+    assert len(starts) == 14
+    assert min(later - first for first, later in zip(starts, starts[4:])) > 1.0
+
+
+def test_a_task_lost_half_way_repeats_no_answered_lookup(spark, scratch):
+    os.makedirs(f"{scratch}/lost-task")
+    calls = f"{scratch}/lost-task/calls"
+    attempts = spark.range(5).select(F.col("id").alias("movieId"), F.col("id").alias("tmdbId")).coalesce(1)
+
+    def dying_fetch(row):
+        with open(calls, "a") as file:
+            file.write(f"{row['movieId']}\n")
+        with open(calls) as file:
+            if len(file.readlines()) == 3:
+                os._exit(1)
+        return 200, "{}"
+
+    with pytest.raises(Exception, match="(?i)worker|job aborted"):
+        metadata.lookup(attempts, dying_fetch, f"{scratch}/lost-task/records", 1, 0.0).collect()
+    assert metadata.lookup(attempts, dying_fetch, f"{scratch}/lost-task/records", 1, 0.0).count() == 5
+    with open(calls) as file:
+        asked = file.read().split()
+    # Only the call that was cut off is made again.
+    assert len(asked) == 6 and len(set(asked)) == 5 and asked.count(asked[2]) == 2
+
+
+def test_live_lookup_asks_for_every_linked_movie(spark, sf_dir, scratch, monkeypatch):
+    found = enrichment.live_metadata_lookup(
+        spark, sf_dir, f"{scratch}/live", fetch=lambda row: (200, f'{{"id": {row["tmdbId"]}}}'), min_interval_s=0.0
     )
-    assert enriched.count() == 5
-    # Five calls at four per second in total take at least a second.
-    assert time.monotonic() - start >= 1.0
+    linked = catalogue.linked_movies(spark, sf_dir).count()
+    assert found.where(F.col("payload").isNotNull()).count() == linked
+    assert spark.read.text(f"{scratch}/live/metadata_jsonl").count() == linked
+    monkeypatch.delenv("METADATA_API_ROOT", raising=False)
+    with pytest.raises(ValueError, match="METADATA_API_ROOT"):
+        enrichment.live_metadata_lookup(spark, sf_dir, f"{scratch}/live-without-address")
 
 
 def test_enrichment_replays_recorded_task_results(spark, scratch):
@@ -259,9 +296,7 @@ def test_lookup_records_under_a_uri_root(spark, scratch):
     attempts = _stub_attempts(spark)
     rows = metadata.lookup(attempts, metadata.recorded_fetch, f"file:{scratch}/uri-records", 2, 0.0).collect()
     assert len(rows) == 5
-    import os
-
-    assert sorted(os.listdir(f"{scratch}/uri-records")) == ["part-00000.json", "part-00001.json"]
+    assert sorted(os.listdir(f"{scratch}/uri-records")) == ["1-11-1.json", "3-13-1.json", "4-15-1.json", "5-16-1.json", "6-17-1.json"]
 
 
 def test_enrichment_stub_service(spark, scratch):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,9 +93,20 @@ def test_evaluate_recommender_fails_without_model(spark, sf_dir, scratch):
         recommender.evaluate_recommender(spark, sf_dir, model_path=f"{scratch}/missing-model")
 
 
-def test_train_and_evaluate_counts(spark, scratch):
-    import os
+def test_evaluation_loads_the_model_that_training_stored_last(spark, sf_dir, scratch):
+    # Another name for the same tables, so that no other run has stored their model.
+    base = f"{scratch}/tables-of-their-own"
+    os.symlink(sf_dir, base)
+    with pytest.raises(FileNotFoundError):
+        recommender.evaluate_recommender(spark, base)
+    for _ in range(2):
+        recommender.train_recommender(spark, base)
+    stored = als.load_model(recommender.model_path_for(spark, base))
+    test = als.test_side(recommender.train_test_split(spark, sf_dir))
+    assert recommender.evaluate_recommender(spark, base).first() == als.score_summary(stored, test).first()
 
+
+def test_train_and_evaluate_counts(spark, scratch):
     folder = f"{scratch}/arrived"
     os.makedirs(folder, exist_ok=True)
     # Made-up ratings files: a header, one bad line and planted tastes.
