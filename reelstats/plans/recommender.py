@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import cleaning
@@ -26,7 +25,7 @@ def _split(spark: SparkSession, base: str) -> DataFrame:
     return als.split_ratings(cleaning.clean_ratings(tables.ratings(spark, base)))
 
 
-def _fit(spark: SparkSession, base: str) -> tuple[DataFrame, ALSModel]:
+def _fit(spark: SparkSession, base: str) -> tuple[DataFrame, als.RatingModel]:
     split = _split(spark, base)
     return split, als.train_als(als.train_side(split))
 
@@ -83,7 +82,7 @@ def fit_and_recommend(spark: SparkSession, clean: DataFrame, out: str, k: int =
     """
     model = als.train_als(als.train_side(als.split_ratings(clean)))
     als.save_model(model, model_path or f"{out}/model")
-    als.flatten(als.recommend_all(model, k)).write.mode("overwrite").parquet(f"{out}/recommendations")
+    als.ranked_for_all(model, k).write.mode("overwrite").parquet(f"{out}/recommendations")
     recs = spark.read.parquet(f"{out}/recommendations")
     if recs.isEmpty():
         raise RuntimeError("the recommender produced no recommendation")

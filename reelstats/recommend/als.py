@@ -9,12 +9,13 @@ pair falls on the same side in every run.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.session import work_root
+from reelstats.session import run_dir, work_root
 
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
@@ -22,7 +23,6 @@ RANK = 12
 MAX_ITER = 10
 REG_PARAM = 0.1
 ALS_SEED = 42
-INT_MAX = 2**31 - 1
 
 
 def test_side_threshold(train_share: float = TRAIN_SHARE) -> str:
@@ -36,13 +36,6 @@ def split_ratings(clean: DataFrame, seed: int = SPLIT_SEED, train_share: float =
     return clean.withColumn("is_test", F.substring(F.md5(key), 1, 4) >= F.lit(test_side_threshold(train_share)))
 
 
-def random_split(clean: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
-    """Row-level ``randomSplit`` with ``is_test``; cheaper to state, but it depends on the
-    input's partitioning and order, so only the same job can rebuild it."""
-    train, test = clean.randomSplit([train_share, 1.0 - train_share], seed)
-    return train.withColumn("is_test", F.lit(False)).unionByName(test.withColumn("is_test", F.lit(True)))
-
-
 def train_side(split: DataFrame) -> DataFrame:
     return split.where(~F.col("is_test")).drop("is_test")
 
@@ -51,21 +44,31 @@ def test_side(split: DataFrame) -> DataFrame:
     return split.where(F.col("is_test")).drop("is_test")
 
 
-def _as_int_ids(df: DataFrame, ids: tuple[str, ...] = ("userId", "movieId")) -> DataFrame:
-    """ALS needs 32-bit ids; an out-of-range id is an error rather than a silent wrap."""
-    checked = df
-    for c in ids:
-        ok = F.col(c).isNull() | F.col(c).between(-INT_MAX - 1, INT_MAX)
-        checked = checked.withColumn(c, F.when(ok, F.col(c).cast("int")).otherwise(F.raise_error(F.lit(f"{c} must fit in 32 bits for ALS"))))
-    return checked
+@dataclass(frozen=True)
+class RatingModel:
+    """A fitted ALS model and the ids behind its numbers.
+
+    ALS takes 32-bit ids only, so it sees each user and movie by its rank among the trained ones.
+    """
+
+    als: ALSModel
+    users: DataFrame  # userId, user
+    movies: DataFrame  # movieId, movie
 
 
-def _scorable_ids(df: DataFrame, ids: tuple[str, ...] = ("userId", "movieId")) -> DataFrame:
-    """Rows whose ids fit in 32 bits, cast for the model; others cannot be in it (cold start)."""
-    kept = df
-    for c in ids:
-        kept = kept.where(F.col(c).between(-INT_MAX - 1, INT_MAX))
-    return kept.withColumns({c: F.col(c).cast("int") for c in ids})
+def _numbered(ratings: DataFrame, column: str, number: str) -> DataFrame:
+    """``column`` and ``number``, the rank (from 0) of each distinct id, without sorting in one task."""
+    spark = ratings.sparkSession
+    path = run_dir(spark, "als-numbers")
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    ids = ratings.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    ids.select(column, F.spark_partition_id().alias("part"), place.alias("place")).write.parquet(path)
+    placed = spark.read.parquet(path)
+    # One row for each sorted partition.
+    sizes = placed.groupBy("part").agg(F.count("*").alias("size"))
+    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    starts = sizes.select("part", before.alias("start"))
+    return placed.join(F.broadcast(starts), "part").select(column, (F.col("start") + F.col("place")).cast("int").alias(number))
 
 
 def train_als(
@@ -75,7 +78,7 @@ def train_als(
     reg: float = REG_PARAM,
     seed: int = ALS_SEED,
     num_blocks: int | None = None,
-) -> ALSModel:
+) -> RatingModel:
     """Fit explicit-feedback ALS; pairs with an unseen user or movie are not scored.
 
     The session's checkpoint directory is made sure of first, so ALS cuts its
@@ -84,8 +87,8 @@ def train_als(
     """
     work_root(train.sparkSession)
     als = ALS(
-        userCol="userId",
-        itemCol="movieId",
+        userCol="user",
+        itemCol="movie",
         ratingCol="rating",
         rank=rank,
         maxIter=max_iter,
@@ -97,35 +100,50 @@ def train_als(
     # A block is one task's share of the ratings, so a larger cluster gets more and smaller ones.
     num_blocks = num_blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return als.fit(_as_int_ids(train.select("userId", "movieId", "rating")))
+    users, movies = _numbered(train, "userId", "user"), _numbered(train, "movieId", "movie")
+    return RatingModel(als.fit(train.join(users, "userId").join(movies, "movieId").select("user", "movie", "rating")), users, movies)
 
 
-def save_model(model: ALSModel, path: str) -> None:
+def save_model(model: RatingModel, path: str) -> None:
     """Store the model, replacing any model at ``path``."""
-    model.write().overwrite().save(path)
+    model.als.write().overwrite().save(path)
+    model.users.write.parquet(f"{path}/users")
+    model.movies.write.parquet(f"{path}/movies")
 
 
-def load_model(path: str) -> ALSModel:
-    """Load a stored model; a missing model is an error, never an empty result."""
+def load_model(path: str) -> RatingModel:
+    """Load a stored model; a missing or half-written model is an error, never an empty result."""
     try:
-        return ALSModel.load(path)
+        model = ALSModel.load(path)
+        read = SparkSession.active().read.parquet
+        return RatingModel(model, read(f"{path}/users"), read(f"{path}/movies"))
     except Exception as err:
         raise FileNotFoundError(f"no ALS model stored at {path}") from err
 
 
-def model_factors(model: ALSModel) -> DataFrame:
+def model_factors(model: RatingModel) -> DataFrame:
     """``kind, id, features``: one row per trained user ('user') and movie ('item')."""
-    users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
-    items = model.itemFactors.select(F.lit("item").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
-    return users.unionByName(items)
+    users = model.als.userFactors.join(model.users, F.col("id") == F.col("user"))
+    items = model.als.itemFactors.join(model.movies, F.col("id") == F.col("movie"))
+    return users.select(F.lit("user").alias("kind"), F.col("userId").alias("id"), "features").unionByName(
+        items.select(F.lit("item").alias("kind"), F.col("movieId").alias("id"), "features")
+    )
 
 
-def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def predict(model: RatingModel, pairs: DataFrame) -> DataFrame:
     """Score ``pairs``; rows whose user or movie the model has not seen are dropped."""
-    scored = model.transform(_scorable_ids(pairs))
-    return scored.where(F.col("prediction").isNotNull() & ~F.isnan("prediction")).withColumns(
-        {"userId": F.col("userId").cast("bigint"), "movieId": F.col("movieId").cast("bigint")}
-    )
+    known = pairs.join(model.users, "userId").join(model.movies, "movieId")
+    scored = model.als.transform(known).where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
+    return scored.select(*pairs.columns, "prediction")
+
+
+def predict_all(model: RatingModel, pairs: DataFrame) -> DataFrame:
+    """Every row of ``pairs`` with its ``prediction``, null where the user or movie is unknown."""
+    numbered = pairs.join(model.users, "userId", "left").join(model.movies, "movieId", "left")
+    # The model takes no nulls; ranks start at 0, so -1 is unknown to it.
+    numbered = numbered.fillna(-1, ["user", "movie"])
+    scored = model.als.copy({model.als.coldStartStrategy: "nan"}).transform(numbered)
+    return scored.select(*pairs.columns, F.when(~F.isnan("prediction"), F.col("prediction")).alias("prediction"))
 
 
 def rmse(predictions: DataFrame) -> DataFrame:
@@ -134,43 +152,37 @@ def rmse(predictions: DataFrame) -> DataFrame:
     return predictions.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count("*").alias("scored_rows"))
 
 
-def score_summary(model: ALSModel, test: DataFrame) -> DataFrame:
-    """``test_rows, scored_rows, rmse`` in one pass over ``test``.
-
-    Pairs the model cannot score get a NaN prediction here (instead of being
-    dropped), so the same aggregate counts every test row and scores the rest.
-    """
-    keep_all = model.copy({model.coldStartStrategy: "nan"})
-    scored = keep_all.transform(_as_int_ids(test.select("userId", "movieId", "rating")))
-    ok = F.col("prediction").isNotNull() & ~F.isnan("prediction")
-    err = F.when(ok, F.col("prediction").cast("double") - F.col("rating").cast("double"))
-    return scored.agg(
+def score_summary(model: RatingModel, test: DataFrame) -> DataFrame:
+    """``test_rows, scored_rows, rmse`` in one pass over ``test``; rows that cannot be scored count as test rows."""
+    err = F.col("prediction").cast("double") - F.col("rating").cast("double")
+    return predict_all(model, test).agg(
         F.count("*").alias("test_rows"), F.count(err).alias("scored_rows"), F.sqrt(F.avg(err * err)).alias("rmse")
     )
 
 
-RECS_TYPE = "array<struct<movieId:bigint,rating:float>>"
+def _ranked(model: RatingModel, recs: DataFrame) -> DataFrame:
+    """The model's lists as rows ``userId, rank, movieId, score`` (rank 1 is the best)."""
+    rows = recs.select("user", F.posexplode("recommendations").alias("pos", "rec"))
+    rows = rows.select("user", (F.col("pos") + 1).alias("rank"), "rec.movie", F.col("rec.rating").alias("score"))
+    return rows.join(model.movies, "movie").join(model.users, "user").select("userId", "rank", "movieId", "score")
 
 
-def recommend_all(model: ALSModel, k: int = 10) -> DataFrame:
-    """Top ``k`` movies for every trained user: ``userId, recommendations`` (best first)."""
-    recs = model.recommendForAllUsers(k)
-    return recs.select(F.col("userId").cast("bigint").alias("userId"), F.col("recommendations").cast(RECS_TYPE).alias("recommendations"))
+def ranked_for_all(model: RatingModel, k: int = 10) -> DataFrame:
+    """Top ``k`` movies for every trained user: ``userId, rank, movieId, score``."""
+    return _ranked(model, model.als.recommendForAllUsers(k))
 
 
-def recommend_for(model: ALSModel, users: DataFrame, k: int = 7) -> DataFrame:
-    """Top ``k`` for the distinct non-null users of ``users``; users the model never saw get no row."""
-    asked = _scorable_ids(users.where(F.col("userId").isNotNull()).select("userId"), ("userId",)).distinct()
-    recs = model.recommendForUserSubset(asked, k)
-    return flatten(recs.select(F.col("userId").cast("bigint").alias("userId"), F.col("recommendations").cast(RECS_TYPE).alias("recommendations")))
+def recommend_all(model: RatingModel, k: int = 10) -> DataFrame:
+    """Top ``k`` movies for every trained user: ``userId, recommendations`` (best first)."""
+    listed = F.array_sort(F.collect_list(F.struct("rank", "movieId", "score")))
+    best_first = F.transform(listed, lambda x: F.struct(x["movieId"].alias("movieId"), x["score"].alias("rating")))
+    return ranked_for_all(model, k).groupBy("userId").agg(best_first.alias("recommendations"))
 
 
-def flatten(recs: DataFrame) -> DataFrame:
-    """Ranked lists to rows ``userId, rank, movieId, score`` (rank 1 is the best)."""
-    exploded = recs.select("userId", F.posexplode("recommendations").alias("pos", "rec"))
-    return exploded.select(
-        "userId", (F.col("pos") + 1).cast("int").alias("rank"), F.col("rec.movieId").alias("movieId"), F.col("rec.rating").alias("score")
-    )
+def recommend_for(model: RatingModel, users: DataFrame, k: int = 7) -> DataFrame:
+    """Top ``k`` for the distinct non-null users of ``users``; users the model never saw get no row."""
+    asked = users.select("userId").distinct().join(model.users, "userId").select("user")
+    return _ranked(model, model.als.recommendForUserSubset(asked, k))
 
 
 def taste_recovery(
@@ -186,11 +198,9 @@ def taste_recovery(
     """
     split = split_ratings(ratings, seed)
     model = train_als(train_side(split))
-    keep_all = model.copy({model.coldStartStrategy: "nan"})
-    scored = keep_all.transform(_as_int_ids(test_side(split).select("userId", "movieId", "rating")))
-    ok = F.col("prediction").isNotNull() & ~F.isnan("prediction")
-    err = F.when(ok, F.col("prediction").cast("double") - F.col("rating").cast("double"))
-    recs = flatten(recommend_all(model, k))
+    scored = predict_all(model, test_side(split))
+    err = F.col("prediction").cast("double") - F.col("rating").cast("double")
+    recs = ranked_for_all(model, k)
     in_group = (
         recs.join(user_groups.withColumnRenamed("grp", "ugrp"), "userId")
         .join(movie_groups.withColumnRenamed("grp", "mgrp"), "movieId")

@@ -179,10 +179,23 @@ def test_score_summary_matches_separate_counts(spark, sf_dir):
     assert one["rmse"] == pytest.approx(sep["rmse"], rel=1e-12)
 
 
-def test_serving_treats_out_of_range_ids_as_cold_start(spark, planted):
-    ratings, _, _ = planted
-    model = als.train_als(als.train_side(als.split_ratings(ratings)))
-    asked = spark.createDataFrame([(3,), (2**40,)], "userId bigint")
-    assert {r["userId"] for r in als.recommend_for(model, asked, 3).collect()} == {3}
-    pairs = spark.createDataFrame([(3, 5, 5.0), (2**40, 5, 5.0), (3, 2**40, 5.0)], "userId bigint, movieId bigint, rating float")
-    assert [(r["userId"], r["movieId"]) for r in als.predict(model, pairs).collect()] == [(3, 5)]
+def test_ids_beyond_32_bits_work_like_others(spark, planted):
+    # Made-up ids: every third user and every second movie has a number that 32 bits cannot hold.
+    def far(name, step):
+        return F.when(F.col(name) % step == 0, F.col(name) + 2**40).otherwise(F.col(name)).alias(name)
+
+    ratings, users, movies = planted
+    ratings = ratings.select(far("userId", 3), far("movieId", 2), "rating")
+    row = als.taste_recovery(ratings, users.select(far("userId", 3), "grp"), movies.select(far("movieId", 2), "grp")).first()
+    assert row["test_rmse"] < 0.5 and row["group_share"] == 1.0
+
+    model = als.train_als(ratings)
+    asked = spark.createDataFrame([(2**40 + 3,), (4,), (2**41,), (3,)], "userId bigint")
+    recs = als.recommend_for(model, asked, 3).collect()
+    assert sorted({r["userId"] for r in recs}) == [4, 2**40 + 3] and len(recs) == 6
+    pairs = spark.createDataFrame(
+        [(2**40 + 3, 5, 2.0), (1, 2**40 + 2, 2.0), (2**41, 5, 5.0), (3, 5, 5.0)], "userId bigint, movieId bigint, rating float"
+    )
+    assert sorted((r["userId"], r["movieId"]) for r in als.predict(model, pairs).collect()) == [(1, 2**40 + 2), (2**40 + 3, 5)]
+    summary = als.score_summary(model, pairs).first()
+    assert (summary["test_rows"], summary["scored_rows"]) == (4, 2) and summary["rmse"] < 0.5
