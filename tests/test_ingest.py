@@ -98,6 +98,15 @@ def test_dirty_csv_fixture(spark, scratch, header):
     assert sorted(r["movieId"] for r in clean.collect()) == [10, 10, 11, 16, 17, 20, 21]
 
 
+def test_file_lines_with_marks_lose_that_field(spark, scratch):
+    # Made-up lines: a byte-order mark on a later line, and a doubled carriage return.
+    path = f"{scratch}/marked.csv"
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("1,2,3.0,4\n\ufeff5,6,3.0,4\n7,8,3.0,4\r\n\r\n9,10,3.0,4\r\r\n")
+    rows = csv_files.read_ratings_csv(spark, path, header=False).collect()
+    assert [tuple(r) for r in rows] == [(1, 2, 3.0, 4), (None, 6, 3.0, 4), (7, 8, 3.0, 4), (9, 10, 3.0, None)]
+
+
 def test_parse_rating_lines_odd_forms(spark):
     # Made-up raw lines covering the malformed shapes the parser must null out.
     lines = [
