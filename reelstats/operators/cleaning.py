@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from reelstats.functions.columns import valid_rating
 
 
-def drop_missing(ratings: DataFrame) -> DataFrame:
-    """Drop rows with a null user, movie or rating; a null timestamp is kept."""
-    return ratings.dropna(subset=["userId", "movieId", "rating"])
-
-
 def clean_ratings(
     ratings: DataFrame, lo: float = 0.5, hi: float = 5.0, keep_timestamp: bool = False
 ) -> DataFrame:

@@ -147,21 +147,3 @@ def year_volume(
 ) -> DataFrame:
     """``year, rcnt``: counted ratings per release year (not a running sum)."""
     return year_totals(movie_totals(ratings), movies, min_year, max_year).select("year", "rcnt")
-
-
-def rating_report(totals: DataFrame, movies: DataFrame) -> DataFrame:
-    """The genre, year and decade reports as one long table ``report, bucket, avg_rating, rcnt``."""
-    genres = genre_totals(totals, movies).select(
-        F.lit("genre").alias("report"), F.col("genre").alias("bucket"), "rsum", "rcnt"
-    )
-    years = year_totals(totals, movies)
-    year_rows = years.select(F.lit("year").alias("report"), F.col("year").cast("string").alias("bucket"), "rsum", "rcnt")
-    decade_rows = decade_totals(years).select(
-        F.lit("decade").alias("report"), F.col("decade").cast("string").alias("bucket"), "rsum", "rcnt"
-    )
-    return (
-        genres.unionByName(year_rows)
-        .unionByName(decade_rows)
-        .where(F.col("rcnt") >= 1)
-        .select("report", "bucket", weighted_mean("rsum", "rcnt").alias("avg_rating"), "rcnt")
-    )
