@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelstats.functions.parsing import decode_rating_message
 from reelstats.streaming import messages
 from reelstats.streaming.monitor import BatchFolderSink
 
@@ -73,6 +74,18 @@ def late_drops(streamed: DataFrame, everything: DataFrame, key: str = "movieId",
     ).where(F.col("dropped") > 0)
 
 
+def windowless(raw: DataFrame) -> DataFrame:
+    """Messages that no movie's window counts, as ``movieId, cnt, status``.
+
+    ``status`` says why: a reason of ``messages.implausible_event_times``, for which they are kept off
+    the watermark, or ``unreadable`` for one without a movie or a time.
+    """
+    m = decode_rating_message("value")
+    lacking = F.when(m["movieId"].isNull() | m["timestamp"].isNull(), "unreadable")
+    reasons = raw.select(m["movieId"].alias("movieId"), F.coalesce(messages.time_check(raw), lacking).alias("status"))
+    return reasons.where("status is not null").groupBy("movieId", "status").agg(F.count("*").alias("cnt"))
+
+
 def alert_gaps(streamed: DataFrame, backfill: DataFrame) -> DataFrame:
     """Alerts the stream raised with a lower count than the backfill, or not at all.
 
