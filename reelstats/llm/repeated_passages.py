@@ -69,7 +69,8 @@ def window_hashes(words: list[bytes], window: int) -> list[np.ndarray]:
 def count_cells(once: np.ndarray, more: np.ndarray, cells: np.ndarray) -> None:
     """Counts ``cells`` up to two, in one bit set for each count."""
     cells = np.sort(cells)
-    again = np.r_[False, cells[1:] == cells[:-1]]
+    again = np.zeros(len(cells), bool)
+    again[1:] = cells[1:] == cells[:-1]
     for repeated, chosen in ((False, cells[~again]), (True, np.unique(cells[again]))):
         if len(chosen):
             places = chosen >> np.uint64(3)
