@@ -107,13 +107,14 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     ``component_id`` is the smallest ``vec_id`` reachable over links, and ``kept`` marks that vector.
     A vector that is null, empty or zero, that holds a null or non-finite component, or that has no
     label links with nothing; so do vectors of different lengths. Equal vectors are compared once, and
-    repeated rows count as vectors of their own. Other columns are ignored.
+    repeated rows count as vectors of their own. Rows without a ``vec_id`` take part, but a group gets its
+    id from the others; it is null if there are none. Other columns are ignored.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
-    entries = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    entries = stored(entries, "vectors")
+    entries = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    entries = stored(entries.withColumn("id", F.monotonically_increasing_id()), "vectors")
     most = entries.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     splits = min(BLOCK_WIDTH, max(0, round(math.log2(max(1, most) / SIDE_ROWS))))
 
@@ -147,8 +148,10 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
         "label",
         "embedding",
         (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"),
+        "first_id",
+        F.coalesce("component", "id").alias("root"),
     )
-    result = rows.where(usable).join(found, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
+    smallest = found.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    result = rows.where(usable).join(found.join(smallest, "root"), ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where(~F.coalesce(usable, F.lit(False))).select("vec_id", F.lit(0).cast("long"), "vec_id")
     return result.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
