@@ -70,7 +70,11 @@ def cells(column: pa.Array, cosine: float, splits: int) -> list[list[dict]]:
 
 
 def compare(cosine: float):
-    """A function for cogrouped cells: for each vector on the left, its links to vectors on the right."""
+    """A function for cogrouped cells: how many vectors on the right each vector on the left links to (``n_links``).
+
+    ``b`` is the smallest vector that the links of the two sides connect ``a`` to. Vectors on the right have
+    rows too, without links of their own: no other task need know what connects them.
+    """
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         names = ["a", "b", "n_links"]
@@ -84,18 +88,19 @@ def compare(cosine: float):
         p, q = turned_x[:, dims], turned_y[:, dims]
         i, j = np.nonzero((p**2).sum(1)[:, None] + (q**2).sum(1) - 2 * p @ q.T <= budgets[block] + SLACK)
         a, b = left["id"].to_numpy(), right["id"].to_numpy()
-        copies, links = right["copies"].to_numpy(), np.zeros(len(a), np.int64)
+        copies = right["copies"].to_numpy()
         nodes, place = np.unique(np.r_[a, b], return_inverse=True)
+        links = np.zeros(len(nodes), np.int64)
         pairs = []
         for at in range(0, len(i), 1 << 16):
             m, n = i[at : at + (1 << 16)], j[at : at + (1 << 16)]
             within = np.add.reduceat((turned_x[m] - turned_y[n]) ** 2, starts, axis=1) <= budgets
             found = (within.argmax(1) == block) & within.any(1) & (a[m] != b[n]) & ((x[m] * y[n]).sum(1) >= cosine)
-            np.add.at(links, m[found], copies[n[found]])
+            np.add.at(links, place[m[found]], copies[n[found]])
             pairs.append((place[m[found]], place[len(a) + n[found]]))
-        root = nodes[connect(len(nodes), iter(pairs))][place]
-        linked = links > 0
-        return pa.table([pa.array(z[linked]) for z in (a, root[: len(a)], links)], names)
+        root = nodes[connect(len(nodes), iter(pairs))]
+        linked = (links > 0) | (root != nodes)
+        return pa.table([pa.array(z[linked]) for z in (nodes, root, links)], names)
 
     return run
 

@@ -60,6 +60,25 @@ def test_vectors_link_as_in_all_pairs(spark, monkeypatch):
     assert all(found[i] == (0, i, True) for i in range(900, 906))
 
 
+def test_chains_and_stars_of_vectors_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SIDE_ROWS", 16)
+    pick = np.random.default_rng(5)
+    step, rows = 0.18, []  # neighbours 0.18 apart link, those further apart do not
+    for group in range(24):
+        axes = np.linalg.qr(pick.standard_normal((20, 20)))[0]
+        if group % 2:
+            rows += [np.cos(step * i) * axes[0] + np.sin(step * i) * axes[1] for i in range(6)]
+        else:
+            rows += [axes[0], *(np.cos(step) * axes[0] + np.sin(step) * axis for axis in axes[1:6])]
+    unit = pick.permutation(np.array(rows))
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    data = [(i, row.tolist(), 0) for i, row in enumerate(unit)]
+    found = vectors.link_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")).collect()
+    expected = [(i, int(near[i].sum()), c, c == i) for i, c in enumerate(groups(near, range(len(unit))))]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_quality_on_held_out_documents(spark):
     # Made-up junk: fragments between bars.
     pick = random.Random(6)
