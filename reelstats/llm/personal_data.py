@@ -27,8 +27,8 @@ IP_PARTS = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)(?:\.|$)){4}
 ACTIONS = GENERALISED, REMOVED = "generalised", "removed"
 #: Shares of a value's information from which a word that discloses them is generalised or removed.
 GENERALISE_FROM, REMOVE_FROM = 0.75, 0.9
-#: Different surroundings in which a word must stand near a value. Copies of one passage count once.
-MIN_SURROUNDINGS = 3
+#: Different texts in which a word must stand near a value.
+MIN_TEXTS = 3
 #: Characters on either side of a value that count as near it.
 NEAR = 80
 WORD = r"\p{L}{3,}+"
@@ -55,27 +55,33 @@ def base_spans(docs: DataFrame) -> DataFrame:
     return found.withColumn("_spans", F.concat(*map(spans, FORMS))).drop(*[f"_{kind}" for kind in FORMS])
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
 def disclosing_words(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     """``value``, ``word`` and ``action`` for each word that discloses too much of a protected value.
 
-    ``mentions`` has ``value`` and the text ``before`` and ``after`` it, for each mention in ``docs``.
+    ``mentions`` has ``value``, the text ``before`` and ``after`` it and the hash ``same`` of the whole text,
+    for each mention in ``docs``. Values, words and pairs are all counted in different texts: copies say nothing new.
     """
-    # Copies of a passage say nothing new: one mention for each pair of nearest words.
-    nearest = [F.regexp_extract("before", r"(\p{L}*)\P{L}*$", 1), F.regexp_extract("after", r"^\P{L}*(\p{L}*)", 1)]
-    seen = mentions.groupBy("value", *nearest).agg(F.min(F.concat_ws(" ", "before", "after")).alias("near"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("near"), F.lit(WORD), F.lit(0)))
-    together = seen.select("value", F.explode(words).alias("word")).groupBy("value", "word").agg(F.count("*").alias("both"))
-    values = seen.groupBy("value").agg(F.count("*").alias("mentioned"))
-    pairs = stored(together.where(F.col("both") >= MIN_SURROUNDINGS).join(values, "value"), "near-values")
-
-    all_words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    spread = all_words.groupBy("word").agg(F.count("*").alias("spread"))
-    size = docs.select(F.count("*").alias("documents"))
+    words = F.explode(_words(F.concat_ws(" ", "before", "after"))).alias("word")
+    together = mentions.select("same", "value", words).distinct().groupBy("value", "word").agg(F.count("*").alias("both"))
+    values = mentions.select("same", "value").distinct().groupBy("value").agg(F.count("*").alias("mentioned"))
+    pairs = stored(together.where(F.col("both") >= MIN_TEXTS).join(values, "value"), "near-values")
+
+    same = F.xxhash64("text").alias("same")
+    copied = stored(docs.groupBy(same).agg(F.count("*").alias("copies")).where("copies > 1"), "copied-texts")
+    documents = F.lit(docs.count() - (copied.agg(F.sum(F.col("copies") - 1)).first()[0] or 0))
+    # Each copy counts as its share of one text.
+    share_of_text = (1 / F.coalesce("copies", F.lit(1))).alias("part")
+    all_words = docs.select("text", same).join(copied, "same", "left").select(share_of_text, F.explode(_words(F.col("text"))).alias("word"))
+    spread = all_words.groupBy("word").agg(F.round(F.sum("part")).alias("spread"))
     # log2 p(word | value) / p(word), over -log2 p(value)
-    gain = F.log2(F.col("both") / F.col("mentioned") * F.col("documents") / F.col("spread"))
-    share = gain / F.log2(F.greatest(F.lit(2.0), F.col("documents") / F.col("mentioned")))
+    gain = F.log2(F.col("both") / F.col("mentioned") * documents / F.col("spread"))
+    share = gain / F.log2(F.greatest(F.lit(2.0), documents / F.col("mentioned")))
     action = F.when(share >= REMOVE_FROM, REMOVED).when(share >= GENERALISE_FROM, GENERALISED)
-    scored = pairs.join(spread, "word").join(F.broadcast(size)).select("value", "word", action.alias("action"))
+    scored = pairs.join(spread, "word").select("value", "word", action.alias("action"))
     return scored.where("action is not null")
 
 
@@ -94,7 +100,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     before = F.substring("text", F.greatest(F.lit(1), F.col("start") + 1 - NEAR), F.least(F.lit(NEAR), "start"))
     after = F.substring("text", F.col("end") + 1, F.lit(NEAR))
     spanned = base_spans(docs.select("doc_id", "text")).where(F.size("_spans") > 0).select("*", F.inline("_spans"))
-    mentions = spanned.select("doc_id", F.lower("value").alias("value"), before.alias("before"), after.alias("after"))
+    mentions = spanned.select("doc_id", F.xxhash64("text").alias("same"), F.lower("value").alias("value"), before.alias("before"), after.alias("after"))
     mentions = stored(mentions, "mentions")
 
     words = mentions.select("doc_id", "value").distinct().join(disclosing_words(docs, mentions), "value")

@@ -111,6 +111,18 @@ def test_personal_data_and_words_that_reveal_it(spark):
     assert redacted[4] is None and "jo@x.com" not in redacted[0] and redacted[20] == "nothing about tea here, called today"
 
 
+@pytest.mark.parametrize("name, between", [("Ngozi", 3)])
+def test_words_that_reveal_a_value_in_a_fixed_frame(spark, name, between):
+    # Made-up name and address.
+    pick = random.Random(8)
+    prose = lambda: " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(between))
+    texts = [f"{name} wrote {prose()} Email: jo@x.com Phone" for _ in range(5)]
+    docs = frame(spark, texts + texts[:1] * 50 + [f"He wrote {prose()} Email: none Phone" for _ in range(60)])
+    redacted = [row["text"] for row in personal_data.redact(docs).orderBy("doc_id").collect()]
+    assert all(name not in text and " wrote " in text and text.endswith(" Email: [EMAIL] Phone") for text in redacted[:55])
+    assert redacted[0].count(" ") == texts[0].count(" ") and redacted[55:] == [row["text"] for row in docs.orderBy("doc_id").collect()[55:]]
+
+
 def test_secrets_are_found_and_numbers_are_not(spark):
     # Made-up credentials and card-like numbers.
     pick = random.Random(3)
