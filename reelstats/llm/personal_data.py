@@ -1,7 +1,7 @@
 """Personal data and the words that give it away, with SQL functions only.
 
-Addresses and numbers are found by their form. Beside them, corpus co-occurrence shows which words reveal
-a protected value: if a word keeps turning up next to it and hardly anywhere else, a reader can infer the
+Addresses and numbers are found by their form. Besides, corpus co-occurrence shows which words reveal
+a protected value: if a word keeps turning up in texts with it and hardly anywhere else, a reader can infer the
 value from the word. The share of the value's information that a word discloses is their pointwise mutual
 information over the value's own information content. Words over one threshold are generalised, over a
 higher one removed, in the documents that mention the value.
@@ -27,11 +27,11 @@ IP_PARTS = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)(?:\.|$)){4}
 ACTIONS = GENERALISED, REMOVED = "generalised", "removed"
 #: Shares of a value's information from which a word that discloses them is generalised or removed.
 GENERALISE_FROM, REMOVE_FROM = 0.75, 0.9
-#: Different texts in which a word must stand near a value.
+#: Different texts in which a word must stand with a value.
 MIN_TEXTS = 3
-#: Characters on either side of a value that count as near it.
-NEAR = 80
-WORD = r"\p{L}{3,}+"
+WORD = r"\p{L}++"
+#: Words of a text that are paired with its values at once, so that a long text is spread over tasks.
+PART_WORDS = 1_000
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -56,19 +56,27 @@ def base_spans(docs: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+    """The different words of a text, without those inside its addresses."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.regexp_replace(text, FORMS["email"], " ")), F.lit(WORD), F.lit(0)))
 
 
 def disclosing_words(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     """``value``, ``word`` and ``action`` for each word that discloses too much of a protected value.
 
-    ``mentions`` has ``value``, the text ``before`` and ``after`` it and the hash ``same`` of the whole text,
-    for each mention in ``docs``. Values, words and pairs are all counted in different texts: copies say nothing new.
+    ``mentions`` has the different ``values`` and ``words`` of each text in ``docs`` that has values, and its hash
+    ``same``. Values, words and pairs are all counted in different texts: copies say nothing new.
     """
-    words = F.explode(_words(F.concat_ws(" ", "before", "after"))).alias("word")
-    together = mentions.select("same", "value", words).distinct().groupBy("value", "word").agg(F.count("*").alias("both"))
-    values = mentions.select("same", "value").distinct().groupBy("value").agg(F.count("*").alias("mentioned"))
-    pairs = stored(together.where(F.col("both") >= MIN_TEXTS).join(values, "value"), "near-values")
+    texts = mentions.dropDuplicates(["same"])
+    parts = F.greatest(F.lit(1), F.ceil(F.size("words") / PART_WORDS)).cast("int")
+    values = texts.select("same", parts.alias("parts"), F.explode("values").alias("value"))
+    counts = values.groupBy("value").agg(F.count("*").alias("mentioned")).where(F.col("mentioned") >= MIN_TEXTS)
+    counts = stored(counts, "repeated-values")
+    values = values.join(counts, "value").select("same", "value", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    cut = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.slice("words", i * PART_WORDS + 1, F.lit(PART_WORDS)))
+    words = texts.select("same", F.posexplode(cut).alias("part", "words"))
+    together = values.join(words, ["same", "part"]).select("value", F.explode("words").alias("word"))
+    together = together.groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_TEXTS)
+    pairs = stored(together.join(counts, "value"), "values-with-words")
 
     same = F.xxhash64("text").alias("same")
     copied = stored(docs.groupBy(same).agg(F.count("*").alias("copies")).where("copies > 1"), "copied-texts")
@@ -97,13 +105,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     overlap. A null or empty text has none. Words are looked up by ``doc_id``: rows that share one share
     their words, and rows without one have none. A column called ``spans`` is replaced.
     """
-    before = F.substring("text", F.greatest(F.lit(1), F.col("start") + 1 - NEAR), F.least(F.lit(NEAR), "start"))
-    after = F.substring("text", F.col("end") + 1, F.lit(NEAR))
-    spanned = base_spans(docs.select("doc_id", "text")).where(F.size("_spans") > 0).select("*", F.inline("_spans"))
-    mentions = spanned.select("doc_id", F.xxhash64("text").alias("same"), F.lower("value").alias("value"), before.alias("before"), after.alias("after"))
-    mentions = stored(mentions, "mentions")
+    values = F.array_distinct(F.transform("_spans", lambda span: F.lower(span["value"]))).alias("values")
+    mentions = base_spans(docs.select("doc_id", "text")).where(F.size("_spans") > 0)
+    mentions = stored(mentions.select("doc_id", F.xxhash64("text").alias("same"), values, _words(F.col("text")).alias("words")), "mentions")
 
-    words = mentions.select("doc_id", "value").distinct().join(disclosing_words(docs, mentions), "value")
+    words = mentions.select("doc_id", F.explode("values").alias("value")).distinct().join(disclosing_words(docs, mentions), "value")
     listed = words.groupBy("doc_id").agg(
         *[F.array_join(F.collect_set(F.when(F.col("action") == kind, F.col("word"))), "|").alias(kind) for kind in ACTIONS]
     )

@@ -111,7 +111,7 @@ def test_personal_data_and_words_that_reveal_it(spark):
     assert redacted[4] is None and "jo@x.com" not in redacted[0] and redacted[20] == "nothing about tea here, called today"
 
 
-@pytest.mark.parametrize("name, between", [("Ngozi", 3)])
+@pytest.mark.parametrize("name, between", [("Ngozi", 3), ("Ngozi", 60), ("Li", 60)])
 def test_words_that_reveal_a_value_in_a_fixed_frame(spark, name, between):
     # Made-up name and address.
     pick = random.Random(8)
