@@ -1,6 +1,6 @@
 """Secrets in documents: candidates by their form, false positives removed by a random forest.
 
-A candidate is a long run of letters and digits. What it looks like (length, changes between kinds of
+A candidate is a long run of letters and digits, or any value assigned to a word that announces a secret. What it looks like (length, changes between kinds of
 characters, how much of it common words cover) and where it stands (in a path, after which words) goes
 into a random forest that has learnt from labelled findings. SQL functions and MLlib only.
 """
@@ -19,6 +19,9 @@ from reelstats.llm.matches import with_matches
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 #: Words that announce a secret.
 ANNOUNCED = r"(?i)(?:password|passwd|pwd|token|secret|credential|api[_-]?key|access[_-]?key|private[_-]?key)"
+#: A value of six characters or more assigned to such a word: all that is in quotes, else up to a blank or separator.
+ASSIGNMENT = ANNOUNCED + r"""\w*+["']?\s*+[=:]\s*+"""
+ASSIGNED = ASSIGNMENT + r"""(?:"[^"\r\n]{6,}+(?=")|'[^'\r\n]{6,}+(?=')|[^\s"'&,;<>]{5,}[^\s"'&,;<>.)\]}])"""
 #: Access keys whose form alone settles what they are: four letters for the kind, then 16 capitals or digits.
 KNOWN_FORM = r"^(?:AKIA|ASIA)[A-Z0-9]{16}$"
 #: Common words of the corpus that count as a dictionary.
@@ -46,11 +49,19 @@ def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
 def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     """``doc_id``, ``start``, ``end``, the features and ``label`` of each candidate; never the candidate itself.
 
-    ``label`` is 1 for an access key of known form or a value assigned to a word that announces a secret,
-    0 for a number and for a part of a path or address without such a word, else null.
+    ``label`` is 1 for an access key of known form, a password in an address and a value with a digit, no address, that is
+    assigned to a word that announces a secret, 0 for a number and for a part of a path or address without such
+    a word, else null.
     """
-    found = with_matches(docs.select("doc_id", "text"), {"_found": CANDIDATE}).where(F.size("_found") > 0)
-    found = found.select("doc_id", "text", F.inline("_found"))
+    found = with_matches(docs.select("doc_id", "text"), {"_runs": CANDIDATE, "_assigned": ASSIGNED})
+
+    def assigned_value(span: Column) -> Column:
+        value = F.regexp_replace(span["value"], "^" + ASSIGNMENT + "[\"']?", "")
+        return F.struct(value.alias("value"), (span["end"] - F.length(value)).alias("start"), span["end"].alias("end"))
+
+    found = found.withColumn("_assigned", F.transform("_assigned", assigned_value))
+    apart = F.filter("_runs", lambda run: ~F.exists("_assigned", lambda x: (x["start"] < run["end"]) & (run["start"] < x["end"])))
+    found = found.select("doc_id", "text", F.inline(F.concat("_assigned", apart)))
     value = F.col("value")
     before = F.substring("text", F.greatest(F.lit(1), F.col("start") + 1 - NEAR), F.least(F.lit(NEAR), "start"))
     found = found.withColumns({"before": before, "after": F.substring("text", F.col("end") + 1, F.lit(NEAR))}).drop("text")
@@ -58,7 +69,10 @@ def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     if dictionary:
         longest_first = "|".join(sorted(dictionary, key=lambda word: (-len(word), word)))
         covered = 1 - F.length(F.regexp_replace(F.lower(value), longest_first, "")) / F.length(value)
+    in_address = F.regexp("before", F.lit("[:/]$")) & F.regexp("after", F.lit(r"^@\w"))
+    password = in_address & F.regexp("before", F.lit(r"//[^\s/@]*:$"))
     in_path = F.regexp("before", F.lit(r"(?:[./\\:@]|%2F)$")) | F.regexp("after", F.lit(r"^[./\\@]\w"))
+    in_path = in_path & ~in_address
     features = {
         "length": F.length(value),
         "digits": _share(value, "0-9"),
@@ -76,8 +90,8 @@ def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
         "word_before": F.length(F.regexp_extract("before", r"(\p{L}*)\P{L}*$", 1)),
         "word_after": F.length(F.regexp_extract("after", r"^\P{L}*(\p{L}*)", 1)),
     }
-    assigned = F.regexp("before", F.lit(ANNOUNCED + r"\w*[\"']?\s*[=:]\s*[\"']?$"))
-    label = F.when(F.regexp(value, F.lit(KNOWN_FORM)) | assigned, 1).when(F.regexp(value, F.lit("^[0-9-]+$")) | in_path, 0)
+    assigned = F.regexp("before", F.lit(ASSIGNMENT + "[\"']?$")) & F.regexp(value, F.lit(r"^(?!\w+://).*[0-9]"))
+    label = F.when(F.regexp(value, F.lit(KNOWN_FORM)) | assigned | password, 1).when(F.regexp(value, F.lit("^[0-9-]+$")) | in_path, 0)
     numbers = [F.coalesce(feature.cast("double"), F.lit(0.0)).alias(name) for name, feature in features.items()]
     return found.select("doc_id", "start", "end", *numbers, label.alias("label"))
 
