@@ -9,7 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reelstats.llm import bpe, decontaminate, personal_data, quality, repeated_passages, secret_scan, simhash, token_files, vectors
+from reelstats.llm import (
+    bpe,
+    decontaminate,
+    personal_data,
+    quality,
+    ranked_search,
+    repeated_passages,
+    secret_scan,
+    simhash,
+    source_divergence,
+    token_counts,
+    token_files,
+    vectors,
+)
 from reelstats.sources.tables import read_table
 
 
@@ -94,3 +107,18 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 def vector_links(spark: SparkSession, folder: str) -> DataFrame:
     """For each vector: how many others of its label are nearly equal, and the smallest id in its group."""
     return vectors.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item: the 50 documents that its words rank highest, and their scores."""
+    return ranked_search.rank_documents(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of documents: how far its words differ from other sources', and which it uses most."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents", ["lang", "source", "text"]))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document: its bytes, its tokens, and whether they exceed a context of 512."""
+    return token_counts.count_tokens(_documents(spark, folder)).drop("text")
