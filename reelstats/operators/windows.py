@@ -9,7 +9,7 @@ no-op, which is what makes the backfill equal to the stream's final answer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import at_least, event_time, is_bomb_rating
@@ -73,16 +73,15 @@ def detect_user_floods(
 def bomb_participants(events: DataFrame, rating: float = BOMB_RATING, min_count: int = BOMB_MIN_COUNT, size: str = WINDOW) -> DataFrame:
     """Users behind each rating-bomb window: ``window_start, window_end, movieId, userId, messages``.
 
-    One-star messages are joined to the detected windows on (window, movie);
-    both sides are keyed by window and movie, so a hot movie spreads over its
-    windows. Messages without a user id are left out.
+    Messages are counted by window, movie and user first, so a hot movie or a bot costs one row for each
+    of its windows; a window's total is then the sum over its users. Messages without a user id count
+    toward the total but have no row.
     """
-    stars = events.where(
-        is_bomb_rating("rating", rating) & F.col("movieId").isNotNull() & F.col("event_time").isNotNull()
-    ).select(F.window("event_time", size).start.alias("window_start"), "movieId", "userId")
-    bombs = detect_rating_bombs(events, rating, min_count, size, watermark=None).select("window_start", "window_end", "movieId")
-    joined = stars.where(F.col("userId").isNotNull()).join(bombs, ["window_start", "movieId"])
-    return joined.groupBy("window_start", "window_end", "movieId", "userId").agg(F.count("*").alias("messages"))
+    stars = events.where(is_bomb_rating("rating", rating) & F.col("movieId").isNotNull())
+    sent = stars.groupBy(F.window("event_time", size).alias("w"), "movieId", "userId").agg(F.count("*").alias("messages"))
+    total = F.sum("messages").over(Window.partitionBy("w", "movieId"))
+    bombs = sent.withColumn("total", total).where(at_least("total", min_count) & F.col("userId").isNotNull())
+    return bombs.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "movieId", "userId", "messages")
 
 
 def movie_window_counts(events: DataFrame, size: str = WINDOW, watermark: str | None = WATERMARK) -> DataFrame:

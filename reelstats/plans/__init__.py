@@ -10,14 +10,19 @@ the same tables that states what the job returns; the tests compare the two.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).resolve().parent
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB statement that defines the result of job ``name``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The DuckDB statement that defines the result of job ``name``.
+
+    ``{{other}}`` in a file stands for the statement of another job.
+    """
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda found: "\n" + reference_sql(found[1]) + "\n", text)
 
 
 def reference_sql_names() -> list[str]:

@@ -11,9 +11,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import cleaning
-from reelstats.recommend import als
+from reelstats.recommend import als, serving
 from reelstats.session import run_dir, work_root
-from reelstats.sources import tables
+from reelstats.sources import csv_files, tables
 
 
 def model_path_for(spark: SparkSession, base: str, job: str = "train_recommender") -> str:
@@ -120,3 +120,31 @@ def evaluate_recommender(spark: SparkSession, base: str, model_path: str | None
         f"{out}/requested_recommendations"
     )
     return summary
+
+
+def similar_movies(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` movies closest in learned taste to each trained movie."""
+    _, model = _fit(spark, base)
+    return serving.similar_movies(model, k)
+
+
+def answer_recommend_requests(spark: SparkSession, base: str, model_path: str | None = None, k: int = 7) -> DataFrame:
+    """``k`` titled movies that the user has not rated for every request, popular ones for unknown users.
+
+    Uses the model that ``train_recommender`` stored last for these tables; a missing model is an error.
+    """
+    model = als.load_model(model_path or model_path_for(spark, base))
+    requests, ratings = tables.recommend_requests(spark, base), tables.read_table(spark, base, "ratings", ["userId", "movieId"])
+    return serving.answer_requests(model, requests, ratings, tables.movies(spark, base), als.train_side(_split(spark, base)), k)
+
+
+def refresh_recommender(spark: SparkSession, base: str, model_path: str | None = None, serving_path: str | None = None) -> DataFrame:
+    """Retrain with newly arrived ratings and put the new model into service unless it predicts worse.
+
+    The old model is the one that ``train_recommender`` stored last for these tables, which stays as it
+    is; a missing model is an error. The model in service is kept apart, at ``serving_path``.
+    """
+    old = als.load_model(model_path or model_path_for(spark, base))
+    new = csv_files.parse_rating_lines(tables.rating_lines(spark, base)).where("valid").select("userId", "movieId", "rating")
+    stored = cleaning.clean_ratings(tables.ratings(spark, base))
+    return serving.refresh_model(old, stored, new, serving_path or model_path_for(spark, base, "serving"))

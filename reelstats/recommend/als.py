@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.session import run_dir, work_root
+from reelstats.sources import versions
 
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
@@ -105,20 +106,23 @@ def train_als(
 
 
 def save_model(model: RatingModel, path: str) -> None:
-    """Store the model, replacing any model at ``path``."""
-    model.als.write().overwrite().save(path)
-    model.users.write.parquet(f"{path}/users")
-    model.movies.write.parquet(f"{path}/movies")
+    """Store the model, replacing any model at ``path`` in one step once all of it is written."""
+
+    def write(folder: str) -> None:
+        model.als.write().save(f"{folder}/als")
+        model.users.write.parquet(f"{folder}/users")
+        model.movies.write.parquet(f"{folder}/movies")
+
+    versions.publish(model.users.sparkSession, path, write)
 
 
 def load_model(path: str) -> RatingModel:
-    """Load a stored model; a missing or half-written model is an error, never an empty result."""
-    try:
-        model = ALSModel.load(path)
-        read = SparkSession.active().read.parquet
-        return RatingModel(model, read(f"{path}/users"), read(f"{path}/movies"))
-    except Exception as err:
-        raise FileNotFoundError(f"no ALS model stored at {path}") from err
+    """Load the model stored last; a missing or half-written model is an error, never an empty result."""
+    spark = SparkSession.active()
+    folder = versions.current(spark, path)
+    return RatingModel(
+        ALSModel.load(f"{folder}/als"), spark.read.parquet(f"{folder}/users"), spark.read.parquet(f"{folder}/movies")
+    )
 
 
 def model_factors(model: RatingModel) -> DataFrame:
