@@ -7,6 +7,7 @@ time, and a text's count is the sum over its pieces.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 from collections.abc import Callable, Iterator
@@ -21,8 +22,8 @@ from reelstats.llm.frames import as_bytes
 
 #: Texts are counted in batches of about this many bytes; a longer text is cut into several stretches.
 BATCH_BYTES = 1 << 20
-#: Counts of so many short pieces are remembered in each task.
-REMEMBERED = 1_000_000
+#: Counts of so many short pieces are remembered in each Python worker, about 150 bytes each.
+REMEMBERED = 500_000
 SHORT = 48
 
 #: Byte-level BPE starts a word with the blank before it.
@@ -115,6 +116,12 @@ class TokenCounter:
         return totals
 
 
+@functools.lru_cache(maxsize=1)
+def token_counter(name: str, content: bytes) -> TokenCounter:
+    """One counter for each Python worker, which loads its vocabulary once and keeps its memory from task to task."""
+    return TokenCounter(name, content)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 512, text: str = "text") -> DataFrame:
     """``docs`` with ``n_bytes`` (in UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
@@ -128,7 +135,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 512
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def totals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(path, content.value)
+        counter = token_counter(path, content.value)
         for batch in batches:
             yield pa.array(counter.totals(as_bytes(batch)), pa.int64())
 
