@@ -112,11 +112,11 @@ class WordMemory:
 class TextEncoder:
     """Encodes whole texts: special tokens' strings by their ids, the rest word by word with ``encode``."""
 
-    def __init__(self, vocabulary: str, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, vocabulary: str, encode: Callable[[list[str]], Iterable[bytes]], words: int = 1_000_000):
         special = {token["content"]: token["id"] for token in json.loads(vocabulary)["added_tokens"]}
         self.special = {text: np.uint32(number).tobytes() for text, number in special.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
-        self.memory = WordMemory(encode)
+        self.memory = WordMemory(encode, words)
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids of ``text``, as 32-bit numbers."""

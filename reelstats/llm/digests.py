@@ -95,7 +95,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """For each document: how many BPE tokens it has, and hashes of their ids and of the decoded text."""
-    decoded = bpe.decode_ids(bpe.encode_texts(_documents(spark, folder)).select("doc_id", "token_ids"))
+    decoded = bpe.encode_texts(_documents(spark, folder), decode=True)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

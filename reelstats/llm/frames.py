@@ -1,4 +1,4 @@
-"""What the operators share: Arrow functions of one column and intermediate tables on shared storage."""
+"""What the operators share: Arrow functions of one column."""
 
 from __future__ import annotations
 
@@ -10,18 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reelstats.session import run_dir
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written as Parquet to the session's shared work folder and read back.
-
-    This cuts the lineage: a lost executor costs no more than the stages after it.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+#: Rows whose results a Python worker holds at once; Spark's batches are larger.
+ROWS_AT_ONCE = 256
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
@@ -53,10 +43,12 @@ def per_row(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of_value = start()
         for batch in batches:
-            columns = zip(*map(of_value, read(batch)), strict=True) if len(batch) else [[] for _ in kinds]
-            yield pa.StructArray.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names
-            )
+            for first in range(0, len(batch), ROWS_AT_ONCE) or [0]:
+                values = read(batch.slice(first, ROWS_AT_ONCE))
+                columns = zip(*map(of_value, values), strict=True) if values else [[] for _ in kinds]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names
+                )
 
     # Postponed annotations are strings, which Spark cannot resolve for a nested function.
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

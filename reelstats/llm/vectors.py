@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from reelstats.llm.components import components
-from reelstats.llm.frames import as_numbers, stored
+from reelstats.llm.frames import as_numbers
 from reelstats.llm.simhash import connect
+from reelstats.operators.components import components
+from reelstats.session import stored
 
 #: Dimensions of a block.
 BLOCK_WIDTH = 8
