@@ -1,8 +1,11 @@
 """Removes passages that repeat across or within documents, behind a count-min prefilter.
 
-A window is ``window`` consecutive words. A first pass counts window hashes in one count-min sketch for
-each task, and the merged sketches overestimate how often each window occurs. A second pass groups only
-the windows that the sketch calls repeated, and finds where each occurs first. All its later occurrences
+A window is ``window`` consecutive words. A first pass counts windows in one count-min sketch for each
+task, and the merged sketches overestimate how often each window occurs. Neighbouring windows mostly
+share an anchor, the run of slightly fewer words with the smallest hash among those in the window. Equal
+windows have equal anchors, so an anchor occurs at least as often as each of its windows, and it is
+anchors that the sketch counts: a third as many. A second pass groups only the windows that the sketch
+calls repeated, and finds where each occurs first. All its later occurrences
 go. A window that was called repeated by mistake is the first of its kind and stays, so the sketch's size
 affects speed, not results.
 """
@@ -28,6 +31,8 @@ SKETCH_PARTS = 64
 COUNT_AT_ONCE = 1 << 21
 #: Odd factors that mix the two independent hashes of a window.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+#: An anchor has so many words less than its window.
+ANCHOR_ROOM = 4
 LAST_ID = (1 << 63) - 1
 
 PART = "part int, once binary, more binary"
@@ -40,12 +45,16 @@ REMOVED = T.StructType(
 )
 
 
-def window_hashes(words: list[bytes], window: int) -> list[np.ndarray]:
-    """Two 64-bit hashes for each run of ``window`` words."""
-    count = len(words) - window + 1
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(single: np.ndarray, window: int) -> list[np.ndarray]:
+    """Two 64-bit hashes for each run of ``window`` words, from the words' hashes."""
+    count = len(single) - window + 1
     if count < 1:
         return [np.zeros(0, np.uint64)] * 2
-    single = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     hashes = []
     for factor in map(np.uint64, FACTORS):
 
@@ -66,6 +75,19 @@ def window_hashes(words: list[bytes], window: int) -> list[np.ndarray]:
     return hashes
 
 
+def window_anchors(single: np.ndarray, window: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The hashes of all runs that can be anchors, and which of them is the anchor of each window."""
+    room = min(ANCHOR_ROOM, window - 1)
+    runs = window_hashes(single, window - room)
+    count = max(0, len(single) - window + 1)
+    places, least = np.arange(count), runs[0][:count]
+    for shift in range(1, room + 1):
+        other = runs[0][shift : shift + count]
+        places = np.where(other < least, np.arange(shift, shift + count), places)
+        least = np.minimum(other, least)
+    return runs, places
+
+
 def count_cells(once: np.ndarray, more: np.ndarray, cells: np.ndarray) -> None:
     """Counts ``cells`` up to two, in one bit set for each count."""
     cells = np.sort(cells)
@@ -111,9 +133,10 @@ def sketch_task(window: int, bits: int):
         size = 0
         for batch in batches:
             for text in as_bytes(batch.column(0)):
-                hashes = window_hashes(text.split(), window)
-                waiting.append(hashes)
-                size += len(hashes[0])
+                runs, places = window_anchors(word_hashes(text.split()), window)
+                places = np.unique(places)
+                waiting.append([hashes[places] for hashes in runs])
+                size += len(places)
                 if size >= COUNT_AT_ONCE:
                     count()
                     size = 0
@@ -168,13 +191,14 @@ def repeated_cells(texts: DataFrame, window: int) -> tuple[int, np.ndarray]:
     return bits, more.reshape(2, -1)
 
 
-def called_repeated(hashes: list[np.ndarray], bits: int, more: np.ndarray) -> np.ndarray:
-    """Which windows the sketch's lower count calls repeated."""
-    found = np.ones(len(hashes[0]), bool)
-    for row, values in enumerate(hashes):
+def called_repeated(single: np.ndarray, window: int, bits: int, more: np.ndarray) -> np.ndarray:
+    """The numbers of the windows whose anchors the sketch's lower count calls repeated."""
+    runs, places = window_anchors(single, window)
+    found = np.ones(len(runs[0]), bool)
+    for row, values in enumerate(runs):
         cells = values >> np.uint64(64 - bits)
         found &= (more[row][cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
-    return found
+    return np.flatnonzero(found[places])
 
 
 def remove_repeated(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -183,8 +207,8 @@ def remove_repeated(docs: DataFrame, window: int = 20) -> DataFrame:
     A word goes if a window over it also starts earlier: in a document of smaller ``doc_id``, or before
     it in the same one. Words are separated by white space and compared as they are; windows are judged
     on the input, not on what is left. Null and empty texts have no words, and texts shorter than a
-    window lose none. Rows with the same ``doc_id`` take no words from one another; a null ``doc_id``
-    comes last. Columns of ``docs`` with these names are replaced.
+    window lose none. Rows with the same ``doc_id`` take no words from one another. Rows without one
+    come last, in an order that follows from their texts; equal ones take no words from one another. Columns of ``docs`` with these names are replaced.
     """
     spark = docs.sparkSession
     bits, more = repeated_cells(docs.select(F.col("text")), window)
@@ -194,8 +218,9 @@ def remove_repeated(docs: DataFrame, window: int = 20) -> DataFrame:
         for batch in batches:
             ids, first, second = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
-                hashes = window_hashes(text.split(), window)
-                found = called_repeated(hashes, bits, sketch.value)
+                single = word_hashes(text.split())
+                found = called_repeated(single, window, bits, sketch.value)
+                hashes = window_hashes(single, window)
                 first.append(hashes[0][found])
                 second.append((hashes[1][found] & np.uint64(0x7FFFFFFF)).astype(np.int32))
                 ids.append(np.full(len(first[-1]), doc))
@@ -208,11 +233,11 @@ def remove_repeated(docs: DataFrame, window: int = 20) -> DataFrame:
         def read_row(row: tuple[bytes, np.ndarray]) -> tuple[int, int, bytes]:
             text, owned = row
             words = text.split()
-            hashes = window_hashes(words, window)
-            repeated = np.flatnonzero(called_repeated(hashes, bits, sketch.value))
+            single = word_hashes(words)
+            repeated = called_repeated(single, window, bits, sketch.value)
             if not len(repeated):
                 return len(words), 0, b" ".join(words)
-            values = hashes[0][repeated].view(np.int64)
+            values = window_hashes(single, window)[0][repeated].view(np.int64)
             earliest = np.zeros(len(values), bool)
             earliest[np.unique(values, return_index=True)[1]] = True
             gone = repeated[~(earliest & np.isin(values, owned))]
@@ -224,7 +249,8 @@ def remove_repeated(docs: DataFrame, window: int = 20) -> DataFrame:
 
         return read_row
 
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    by_text = F.lit(LAST_ID) - F.xxhash64("text").bitwiseAND(LAST_ID >> 1)
+    key = F.coalesce(F.col("doc_id").cast("long"), by_text)
     windows = docs.select(key, "text").mapInArrow(candidates, "first long, second int, owner long")
     owners = windows.groupBy("first", "second").agg(F.min("owner").alias("_owner"))
     owned = owners.groupBy("_owner").agg(F.collect_list("first").alias("_owned"))

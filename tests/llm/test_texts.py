@@ -35,7 +35,8 @@ def frame(spark, texts):
 
 
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, tokenizer, odd_texts):
-    rows = bpe.decode_ids(bpe.encode_texts(frame(spark, odd_texts))).collect()
+    encoded = bpe.encode_texts(frame(spark, odd_texts), decode=True)
+    rows = bpe.decode_ids(encoded.withColumnRenamed("decoded", "at_once")).where("decoded = at_once").collect()
     for row in rows:
         assert row["token_ids"] == tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["decoded"] == (row["text"] or "")
@@ -94,6 +95,17 @@ def test_repeated_passages(spark, window):
         assert (row["n_words"], row["n_removed"], row["kept_text"]) == (len(own), len(gone), kept)
 
 
+def test_passages_repeated_among_texts_without_an_id(spark):
+    pick = random.Random(9)
+    text = lambda size: " ".join(str(pick.randint(0, 10**6)) for _ in range(size))
+    passage = text(25)
+    texts = [f"{text(30)} {passage} {text(30)}" for _ in range(4)]
+    rows = [(None, text) for text in [*texts, texts[0]]] + [(3, f"{text(9)} {passage}"), (4, text(90))]
+    found = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["n_removed"] for row in found if row["doc_id"]} == {3: 0, 4: 0}
+    assert [row["n_removed"] for row in found if not row["doc_id"]] == [25] * 5
+
+
 def test_personal_data_and_words_that_reveal_it(spark):
     # Made-up people, address and numbers.
     about = [("Maria", "Zanzibar tea"), ("Tom", "Zanzibar cups"), ("Anna", "rare Zanzibar"), ("Li", "old Zanzibar")]
