@@ -12,10 +12,11 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.session import run_dir, work_root
+from reelstats.operators.ranking import numbered
+from reelstats.session import work_root
 from reelstats.sources import versions
 
 SPLIT_SEED = 42
@@ -58,18 +59,9 @@ class RatingModel:
 
 
 def _numbered(ratings: DataFrame, column: str, number: str) -> DataFrame:
-    """``column`` and ``number``, the rank (from 0) of each distinct id, without sorting in one task."""
-    spark = ratings.sparkSession
-    path = run_dir(spark, "als-numbers")
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    ids = ratings.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
-    ids.select(column, F.spark_partition_id().alias("part"), place.alias("place")).write.parquet(path)
-    placed = spark.read.parquet(path)
-    # One row for each sorted partition.
-    sizes = placed.groupBy("part").agg(F.count("*").alias("size"))
-    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    starts = sizes.select("part", before.alias("start"))
-    return placed.join(F.broadcast(starts), "part").select(column, (F.col("start") + F.col("place")).cast("int").alias(number))
+    """``column`` and ``number``, the rank (from 0) of each distinct id."""
+    ids = ratings.select(column).where(F.col(column).isNotNull()).distinct()
+    return numbered(ids, [column], number).withColumn(number, F.col(number).cast("int"))
 
 
 def train_als(
