@@ -11,7 +11,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import cleaning
-from reelstats.recommend import als, serving
+from reelstats.plans import history
+from reelstats.recommend import als, evaluation, newcomers, serving
 from reelstats.session import run_dir, work_root
 from reelstats.sources import csv_files, tables
 
@@ -148,3 +149,39 @@ def refresh_recommender(spark: SparkSession, base: str, model_path: str | None =
     new = csv_files.parse_rating_lines(tables.rating_lines(spark, base)).where("valid").select("userId", "movieId", "rating")
     stored = cleaning.clean_ratings(tables.ratings(spark, base))
     return serving.refresh_model(old, stored, new, serving_path or model_path_for(spark, base, "serving"))
+
+
+def recommend_new_users(spark: SparkSession, base: str, model_path: str | None = None, k: int = 10) -> DataFrame:
+    """``k`` movies for each user of the merged history whom the stored model does not know.
+
+    The model is the one that ``train_recommender`` stored last for these tables, which stays as it is; a
+    missing model is an error.
+    """
+    model = als.load_model(model_path or model_path_for(spark, base))
+    return newcomers.recommend_newcomers(model, history.merge_all_ratings(spark, base), k)
+
+
+def tune_recommender(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Compare settings on held-out training rows, and keep a model with the best ones.
+
+    That model is fitted on the whole train side and stored apart from the one of ``train_recommender``;
+    its error on the untouched test side is written to ``test_error``.
+    """
+    split = _split(spark, base)
+    report = evaluation.compare_settings(als.train_side(split))
+    best = report.where("best").first()
+    model = als.train_als(als.train_side(split), rank=best["rank"], reg=best["reg"])
+    als.save_model(model, f"{out}/model" if out else model_path_for(spark, base, "tune_recommender"))
+    error = als.score_summary(model, als.test_side(split))
+    error.write.mode("overwrite").parquet(f"{out or run_dir(spark, 'tune_recommender')}/test_error")
+    return report
+
+
+def evaluate_recommendation_lists(spark: SparkSession, base: str, model_path: str | None = None, k: int = 10) -> DataFrame:
+    """How often the stored model's lists hold movies that users came to like, beside lists of popular movies.
+
+    Uses the model that ``train_recommender`` stored last for these tables; a missing model is an error.
+    """
+    model = als.load_model(model_path or model_path_for(spark, base))
+    split = _split(spark, base)
+    return evaluation.judge_lists(model, als.train_side(split), als.test_side(split), k)
