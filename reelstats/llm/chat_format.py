@@ -85,9 +85,13 @@ class Formatter:
     def message(self, role: str | None, parts: list[dict | None] | None) -> None:
         role = role or ""
         self.write(f"{START}{escaped_role(role)}\n")
-        for part in parts or []:
-            if part is not None:
-                getattr(self, f"visit_{part['type'] or 'text'}", self.visit_unknown)(part, role == LEARNT_ROLE)
+        present = (part for part in parts or [] if part is not None)
+        for kind, own in groupby(present, lambda part: part["type"] or "text"):
+            if kind == "text":
+                # Texts that follow one another are escaped as one: a control string could begin in one and end in the next.
+                own = [{"text": "".join(part["text"] or "" for part in own)}]
+            for part in own:
+                getattr(self, f"visit_{kind}", self.visit_unknown)(part, role == LEARNT_ROLE)
         self.write(f"{END}\n")
 
     def visit_text(self, part: dict, learnt: bool) -> None:

@@ -13,7 +13,7 @@ import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from reelstats.llm.frames import per_row
+from reelstats.llm.frames import per_row, unused
 from reelstats.session import stored
 
 #: Patterns of one automaton come from at most about this many characters of test items.
@@ -104,21 +104,21 @@ def find_benchmark(
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text")).where("item_id is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     slices = 1 + size // item_characters
-    earlier = None
+    earlier = {name: unused(docs, f"_{name}") for name in ("hit_words", "hit_spans", "hit_items")}
+    kept = [name for name in docs.columns if name.lower() not in HITS.names]
     for number in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == number) if slices > 1 else items
         shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
         found = per_row(docs, "text", HITS, lambda shared=shared: scanner(shared.value, window))
-        if earlier:
+        if number:
             found = found.select(
-                *[c for c in docs.columns if c not in ("_words", "_spans", "_items") and c not in HITS.names],
+                *[f"`{name}`" for name in kept],
                 "n_words",
-                F.array_sort(F.array_union("hit_words", "_words")).alias("hit_words"),
-                F.concat("hit_spans", "_spans").alias("hit_spans"),
-                F.array_sort(F.array_union("hit_items", "_items")).alias("hit_items"),
+                F.array_sort(F.array_union("hit_words", earlier["hit_words"])).alias("hit_words"),
+                F.concat("hit_spans", earlier["hit_spans"]).alias("hit_spans"),
+                F.array_sort(F.array_union("hit_items", earlier["hit_items"])).alias("hit_items"),
             )
         if number < slices - 1:
-            earlier = {"hit_words": "_words", "hit_spans": "_spans", "hit_items": "_items"}
             docs = stored(found, "benchmark-slices").withColumnsRenamed(earlier)
     return found
 

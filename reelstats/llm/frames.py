@@ -24,6 +24,14 @@ def as_numbers(lists: pa.Array) -> list[np.ndarray]:
     return [np.zeros(0) if value is None else value.to_numpy(zero_copy_only=False) for value in (x.values for x in lists)]
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or the next longer one that no column of ``docs`` has."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def per_row(
     docs: DataFrame,
     column: str,
@@ -54,4 +62,5 @@ def per_row(
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     result = F.arrow_udf(run, fields)(F.col(f"`{column}`"))
     kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in {n.lower() for n in names}]
-    return docs.withColumn("_result", result).select(*kept, *[F.col("_result")[name].alias(name) for name in names])
+    own = unused(docs, "_result")
+    return docs.withColumn(own, result).select(*kept, *[F.col(own)[name].alias(name) for name in names])

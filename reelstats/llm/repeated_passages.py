@@ -21,7 +21,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from reelstats.llm.frames import as_bytes, per_row
+from reelstats.llm.frames import as_bytes, per_row, unused
 
 #: Counters in each of the sketch's two rows are 2 to this power at most: 32 MB a row and bit.
 MAX_SKETCH_BITS = 28
@@ -252,11 +252,12 @@ def remove_repeated(docs: DataFrame, window: int = 20) -> DataFrame:
     by_text = F.lit(LAST_ID) - F.xxhash64("text").bitwiseAND(LAST_ID >> 1)
     key = F.coalesce(F.col("doc_id").cast("long"), by_text)
     windows = docs.select(key, "text").mapInArrow(candidates, "first long, second int, owner long")
-    owners = windows.groupBy("first", "second").agg(F.min("owner").alias("_owner"))
-    owned = owners.groupBy("_owner").agg(F.collect_list("first").alias("_owned"))
-    both = docs.join(owned, key == owned["_owner"], "left").withColumn("_row", F.struct("text", "_owned"))
-    result = per_row(both, "_row", REMOVED, start, text_and_numbers)
-    return result.drop("_row", "_owner", "_owned")
+    owner, numbers, row = (unused(docs, name) for name in ("_owner", "_owned", "_row"))
+    owners = windows.groupBy("first", "second").agg(F.min("owner").alias(owner))
+    owned = owners.groupBy(owner).agg(F.collect_list("first").alias(numbers))
+    both = docs.join(owned, key == owned[owner], "left").withColumn(row, F.struct("text", numbers))
+    result = per_row(both, row, REMOVED, start, text_and_numbers)
+    return result.drop(row, owner, numbers)
 
 
 def text_and_numbers(rows: pa.StructArray) -> list[tuple[bytes, np.ndarray]]:
