@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,10 +29,11 @@ from reelstats.llm.frames import per_row
 from reelstats.session import run_dir
 from reelstats.session import stored
 
-#: Documents to train the dictionary on, about, and how many bytes of each.
+#: Documents to train the dictionary on, about, and how many bytes of each, from anywhere in its text.
 DICTIONARY_DOCUMENTS = 2_000
 DICTIONARY_SAMPLE = 4_096
 DICTIONARY_SIZE = 32_768
+DICTIONARY_SEED = 42
 #: A block ends once it holds this many bytes or documents.
 BLOCK_BYTES = 1 << 20
 BLOCK_DOCUMENTS = 4_096
@@ -83,7 +85,8 @@ def pack_blocks(dictionary_hash: str):
 
         def packed() -> pa.RecordBatch:
             ends = np.cumsum([len(frame) for frame in frames])
-            row = [part, block, start, ids[0], ids[-1], dictionary_hash, ids, counts, ends, b"".join(frames)]
+            first = next((doc_id for doc_id in ids if doc_id is not None), None)
+            row = [part, block, start, first, ids[-1], dictionary_hash, ids, counts, ends, b"".join(frames)]
             return pa.RecordBatch.from_arrays([pa.array([x], field.type) for x, field in zip(row, schema)], schema=schema)
 
         for batch in batches:
@@ -121,13 +124,13 @@ def write_token_file(docs: DataFrame, path: str | None = None, tokenizer: str |
         encoder = text_encoder(vocabulary.value)
 
         def sample(text: bytes) -> tuple[bytes]:
-            start = text[:DICTIONARY_SAMPLE].decode("utf-8", "ignore")
-            return (serialized(encoder.ids(start), end_id, width),)
+            start = zlib.crc32(text) % max(1, len(text) - DICTIONARY_SAMPLE + 1)
+            piece = text[start : start + DICTIONARY_SAMPLE].decode("utf-8", "ignore")
+            return (serialized(encoder.ids(piece), end_id, width),)
 
         return sample
 
-    share = DICTIONARY_DOCUMENTS / max(1, texts.count())
-    chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(1_000_000 * min(1.0, share)))
+    chosen = texts.sample(min(1.0, DICTIONARY_DOCUMENTS / max(1, texts.count())), seed=DICTIONARY_SEED)
     one = T.StructType([T.StructField("ids", T.BinaryType())])
     samples = [bytes(row.ids) for row in per_row(chosen, "text", one, start_sample).select("ids").collect()]
     dictionary = train_dictionary(samples)
@@ -144,9 +147,13 @@ def write_token_file(docs: DataFrame, path: str | None = None, tokenizer: str |
         return frame
 
     fields = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("frame", T.BinaryType())])
-    frames = stored(per_row(texts, "text", fields, start).drop("text"), "token-frames")
-    order = ["doc_id", "n_tokens", "frame"]
-    blocks = frames.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack_blocks(dictionary_hash), BLOCKS)
+    # Spark sends a sample of the sort keys to its driver, so documents stay out of them. The row number
+    # lets rows that are equal in all else, as many without an id may be, go to several tasks.
+    frames = per_row(texts, "text", fields, start).drop("text")
+    frames = frames.withColumns({"hash": F.xxhash64("frame"), "row": F.monotonically_increasing_id()})
+    order = ["doc_id", "n_tokens", "hash", "row"]
+    frames = stored(frames, "token-frames").repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = frames.select("doc_id", "n_tokens", "frame").mapInArrow(pack_blocks(dictionary_hash), BLOCKS)
     blocks.write.parquet(f"{path}/blocks")
     written = spark.read.parquet(f"{path}/blocks")
     sizes = written.groupBy("part").agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
