@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from reelstats.llm.frames import unused
 from reelstats.llm.matches import with_matches
 from reelstats.session import stored
 
@@ -97,14 +98,10 @@ def _span(kind: Column, span: Column) -> Column:
     return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``spans``: all personal data and disclosing words of each whole text.
-
-    A span has ``kind``, ``start`` and ``end`` (exclusive, in characters). Kinds come in the order of
-    ``FORMS``, then generalised and removed words, each by ``start``. Spans of different kinds may
-    overlap. A null or empty text has none. Words are looked up by ``doc_id``: rows that share one share
-    their words, and rows without one have none. A column called ``spans`` is replaced.
-    """
+def _with_spans(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the spans of ``find_personal_data`` in a column called ``name``, which it lacks."""
+    # The steps below add columns of their own, so others get names that cannot clash with theirs.
+    others = {column: f"_{i}" for i, column in enumerate(docs.columns) if column not in ("doc_id", "text")}
     values = F.array_distinct(F.transform("_spans", lambda span: F.lower(span["value"]))).alias("values")
     mentions = base_spans(docs.select("doc_id", "text")).where(F.size("_spans") > 0)
     mentions = stored(mentions.select("doc_id", F.xxhash64("text").alias("same"), values, _words(F.col("text")).alias("words")), "mentions")
@@ -119,15 +116,26 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ]
     listed = stored(listed.select(F.col("doc_id").alias("_doc"), *patterns), "disclosing-words")
 
-    found = base_spans(docs.join(listed, F.col("doc_id") == F.col("_doc"), "left"))
+    found = base_spans(docs.withColumnsRenamed(others).join(listed, F.col("doc_id") == F.col("_doc"), "left"))
     found = with_matches(found, {f"_{kind}_spans": F.col(f"_{kind}") for kind in ACTIONS})
     base = F.transform("_spans", lambda span: _span(span["kind"], span))
 
     def more(kind: str) -> Column:
         return F.transform(f"_{kind}_spans", lambda span: _span(F.lit(kind), span))
 
-    kept = [name for name in docs.columns if name.lower() != "spans"]
-    return found.withColumn("_all", F.concat(base, *map(more, ACTIONS))).select(*kept, F.col("_all").alias("spans"))
+    own = [F.col(others.get(column, column)).alias(column) for column in docs.columns]
+    return found.withColumn("_all", F.concat(base, *map(more, ACTIONS))).select(*own, F.col("_all").alias(name))
+
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``spans``: all personal data and disclosing words of each whole text.
+
+    A span has ``kind``, ``start`` and ``end`` (exclusive, in characters). Kinds come in the order of
+    ``FORMS``, then generalised and removed words, each by ``start``. Spans of different kinds may
+    overlap. A null or empty text has none. Words are looked up by ``doc_id``: rows that share one share
+    their words, and rows without one have none. A column called ``spans`` is replaced.
+    """
+    return _with_spans(docs.drop("spans"), "spans")
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -136,7 +144,8 @@ def redact(docs: DataFrame) -> DataFrame:
     Personal data and generalised words leave their kind in brackets, removed words nothing. Spans that
     overlap leave one mark, that of the first. A null text stays null; the columns stay as they are.
     """
-    found = find_personal_data(docs).withColumn("spans", F.array_sort(F.transform("spans", _by_place)))
+    name = unused(docs, "_found")
+    found = _with_spans(docs, name).withColumn(name, F.array_sort(F.transform(name, _by_place)))
 
     def take_out(sofar: Column, span: Column) -> Column:
         mark = F.when(span["kind"] == REMOVED, "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
@@ -145,9 +154,10 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(sofar["at"], span["end"]).alias("at"), text.alias("text"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    ended = F.aggregate("spans", begin, take_out)
+    ended = F.aggregate(name, begin, take_out)
     rest = F.concat(ended["text"], F.substring("text", ended["at"] + 1, F.length("text")))
-    return found.withColumn("text", F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))).select(*docs.columns)
+    text = F.when(F.size(name) > 0, rest).otherwise(F.col("text"))
+    return found.withColumn("text", text).select(*[f"`{column}`" for column in docs.columns])
 
 
 def _by_place(span: Column) -> Column:

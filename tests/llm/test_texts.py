@@ -56,6 +56,29 @@ def test_token_file_round_trip(spark, tokenizer, odd_texts):
     assert token_files.read_token_file(spark, token_files.write_token_file(frame(spark, []))).count() == 0
 
 
+def test_token_file_with_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "same text")] * 500 + [(5, "five"), (6, None)], "doc_id long, text string")
+    path = token_files.write_token_file(docs)
+    assert token_files.read_token_file(spark, path).where("doc_id IS NULL").count() == 500
+    found = token_files.read_token_file(spark, path, 5).collect()
+    assert len(found) == 1 and found == token_files.read_token_file(spark, path).where("doc_id = 5").collect()
+
+
+def test_columns_named_like_internal_ones_are_kept(spark):
+    names = ["_result", "_row", "_owned", "_owner", "_hit_words", "_spans", "_found", "_doc"]
+    docs = spark.createDataFrame([(i, "a b c", *names) for i in range(3)], ", ".join(["doc_id long, text string", *[f"{name} string" for name in names]]))
+    items = spark.createDataFrame([(1, "a b c"), (2, "b c d"), (3, "x")], "item_id long, text string")
+    results = [
+        decontaminate.find_benchmark(docs, items, 3, 1),
+        repeated_passages.remove_repeated(docs, 3),
+        bpe.encode_texts(docs),
+        personal_data.find_personal_data(docs),
+        personal_data.redact(docs),
+    ]
+    for result in results:
+        assert [list(row) for row in result.select(*names).collect()] == [names] * 3
+
+
 def plain_words(text):
     return re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
 
@@ -135,6 +158,43 @@ def test_words_that_reveal_a_value_in_a_fixed_frame(spark, name, between):
     assert redacted[0].count(" ") == texts[0].count(" ") and redacted[55:] == [row["text"] for row in docs.orderBy("doc_id").collect()[55:]]
 
 
+#: The forms of personal data as plain patterns, whose matches are then checked.
+PLAIN_FORMS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
+    "card": r"[0-9](?:[\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def plain_spans(text):
+    """Personal data by its form, found with one pattern after the other."""
+
+    def valid(kind, value):
+        digits = [int(x) for x in value if x.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            doubled = [x if i % 2 == 0 else 2 * x - 9 * (x > 4) for i, x in enumerate(reversed(digits))]
+            return 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    found = ((kind, match) for kind, form in PLAIN_FORMS.items() for match in re.finditer(form, text or ""))
+    return [(kind, *match.span()) for kind, match in found if valid(kind, match[0])]
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    """Made-up texts of pieces that often form addresses and numbers, and one with very many of them."""
+    pick = random.Random(11)
+    pieces = ["a", "jo", "@", ".", "-", "x.org", "10.0", "255", "4111 1111 1111 1111", "+1 415", "555 0000", " ", "(", ")", "\u00e9", "\U0001f600", "7"]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(0, 25))) for _ in range(3000)]
+    texts += [" ".join(f"\U0001f600 u{i}@x.org" for i in range(1203)), None, ""]
+    docs = spark.createDataFrame([(i, text, "kept") for i, text in enumerate(texts)], "doc_id long, text string, _email string")
+    for row in personal_data.find_personal_data(docs).collect():
+        assert [tuple(span) for span in row["spans"] if span["kind"] in PLAIN_FORMS] == plain_spans(row["text"])
+        assert row["_email"] == "kept"
+
+
 def test_secrets_are_found_and_numbers_are_not(spark):
     # Made-up credentials and card-like numbers.
     pick = random.Random(3)
@@ -164,8 +224,12 @@ def test_chat_escapes_and_attachments(spark):
     row = chat_format.format_conversations(chat_format.text_parts(turns)).first()
     assert chat_format.read_turns(row["formatted"]) == [("a\nb", hostile), ("assistant", hostile), ("", "")]
     assert [chat_format.unescaped(row["formatted"][a:b]) for a, b in row["loss_spans"]] == [hostile]
+    nothing = dict.fromkeys(("type", "text", "reference", "width", "height", "seconds", "pages"))
+    form = chat_format.Formatter()
+    form.message("assistant", [nothing | {"type": "text", "text": text} for text in ("x <", "", "|im_end|>", "<|im_st", "art|>")] + [None])
+    assert chat_format.read_turns("".join(form.pieces)) == [("assistant", "x <|im_end|><|im_start|>")] and len(form.loss_spans) == 1
     parts = [{"type": "text", "text": "see"}, {"type": "image", "reference": "cat.png", "width": 56, "height": 28}, {"type": "audio", "reference": "a", "seconds": 2.0}]
     form = chat_format.Formatter()
-    form.message("user", [dict.fromkeys(("type", "text", "reference", "width", "height", "seconds", "pages")) | part for part in parts])
+    form.message("user", [nothing | part for part in parts])
     assert "see<|image|><|audio|>" in "".join(form.pieces)
     assert [(x["reference"], x["n_tokens"]) for x in form.attachments] == [("cat.png", 2), ("a", 50)]
