@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reelstats.llm.frames import unused
-from reelstats.llm.matches import with_matches
+from reelstats.llm.matches import running, with_matches, with_value
 from reelstats.session import stored
 
 #: Forms of personal data. A look-behind or the end of the last match (\G) starts each search at the start of a run,
@@ -33,6 +33,8 @@ MIN_TEXTS = 3
 WORD = r"\p{L}++"
 #: Words of a text that are paired with its values at once, so that a long text is spread over tasks.
 PART_WORDS = 1_000
+#: Opens each piece of UTF-32, so that a byte-order mark in the text itself stays.
+BYTE_ORDER = "0000FEFF"
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -145,19 +147,28 @@ def redact(docs: DataFrame) -> DataFrame:
     overlap leave one mark, that of the first. A null text stays null; the columns stay as they are.
     """
     name = unused(docs, "_found")
-    found = _with_spans(docs, name).withColumn(name, F.array_sort(F.transform(name, _by_place)))
-
-    def take_out(sofar: Column, span: Column) -> Column:
-        mark = F.when(span["kind"] == REMOVED, "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        between = F.substring("text", sofar["at"] + 1, span["start"] - sofar["at"])
-        text = F.when(span["start"] >= sofar["at"], F.concat(sofar["text"], between, mark)).otherwise(sofar["text"])
-        return F.struct(F.greatest(sofar["at"], span["end"]).alias("at"), text.alias("text"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    ended = F.aggregate(name, begin, take_out)
-    rest = F.concat(ended["text"], F.substring("text", ended["at"] + 1, F.length("text")))
-    text = F.when(F.size(name) > 0, rest).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*[f"`{column}`" for column in docs.columns])
+    text = F.when(F.size(name) > 0, _without("text", name)).otherwise(F.col("text"))
+    return _with_spans(docs, name).withColumn("text", text).select(*[f"`{column}`" for column in docs.columns])
+
+
+def _without(text: str, spans: str) -> Column:
+    """The text with marks in place of its spans, put together from what lies between them."""
+    end_of_text = F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit(REMOVED).alias("kind"))
+    places = F.concat(F.array_sort(F.transform(spans, _by_place)), F.array(end_of_text))
+
+    def pieces(wide: Column, places: Column) -> Column:
+        reached = running(F.transform(places, lambda span: span["end"]), F.greatest)
+        before = F.slice(F.concat(F.array(F.lit(0)), reached), 1, F.size(places))
+
+        def piece(span: Column, at: Column) -> Column:
+            between = F.substring(wide, 4 * at + 1, 4 * (span["start"] - at))
+            mark = F.when(span["kind"] == REMOVED, "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+            return F.when(span["start"] >= at, F.concat(F.decode(F.concat(F.unhex(F.lit(BYTE_ORDER)), between), "UTF-32"), mark)).otherwise("")
+
+        return F.array_join(F.zip_with(places, before, piece), "")
+
+    # With four bytes for each character, a piece is found without reading what comes before it.
+    return with_value(F.encode(text, "UTF-32"), lambda wide: with_value(places, lambda places: pieces(wide, places)))
 
 
 def _by_place(span: Column) -> Column:

@@ -195,6 +195,29 @@ def test_personal_data_equals_plain_patterns(spark):
         assert row["_email"] == "kept"
 
 
+def plainly_redacted(text, spans):
+    """The text with its spans taken out one after the other."""
+    result, at = "", 0
+    for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
+        if start >= at:
+            result += text[at:start] + ("" if kind == personal_data.REMOVED else f"[{kind.upper()}]")
+        at = max(at, end)
+    return result + text[at:]
+
+
+def test_redaction_takes_out_each_span(spark):
+    """Made-up texts whose numbers overlap, with characters of all widths, and one text with 100,000 addresses."""
+    pick = random.Random(12)
+    pieces = ["+1 4155550000", "4111 1111 1111 1111", "10.0.0.1", "jo@10.0.0.1", " ", "\ufeff", "\u00e9", "\U0001f600", "a", "\0"]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(0, 12))) for _ in range(2000)] + ["", "\ufeff"]
+    texts.append(" \U0001f600 ".join(f"u{i}@x.org" for i in range(100_000)))
+    docs = frame(spark, texts)
+    redacted = {row["doc_id"]: row["text"] for row in personal_data.redact(docs).collect()}
+    found = {row["doc_id"]: [tuple(span) for span in row["spans"]] for row in personal_data.find_personal_data(docs).collect()}
+    assert all(redacted[i] == plainly_redacted(text, found[i]) for i, text in enumerate(texts))
+    assert redacted[len(texts) - 1] == " \U0001f600 ".join(["[EMAIL]"] * 100_000)
+
+
 def test_secrets_are_found_and_numbers_are_not(spark):
     # Made-up credentials and card-like numbers.
     pick = random.Random(3)
