@@ -7,17 +7,22 @@ characters of the original text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import functools
+import math
+from array import array
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from reelstats.llm.frames import per_row, unused
 from reelstats.session import stored
 
-#: Patterns of one automaton come from at most about this many characters of test items.
-ITEM_CHARACTERS = 8_000_000
+#: Patterns of one automaton come from at most about this many characters of test items. A million characters
+#: of prose take some 120 MB in each Python worker.
+ITEM_CHARACTERS = 3_000_000
 
 #: Bytes of words: digits, letters (A-Z as a-z) and all of UTF-8 beyond ASCII. Others separate words.
 WORD_BYTES = bytes(
@@ -35,43 +40,67 @@ HITS = T.StructType(
 )
 
 
-def build_automaton(items: list[tuple[int, str]], window: int) -> ahocorasick.Automaton:
-    """All windows of the items, each with its number of words and the items that hold it."""
-    patterns: dict[str, tuple[int, set[int]]] = {}
-    for item, text in items:
-        words = (text or "").encode().translate(WORD_BYTES).split()
-        for at in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[at : at + window]
-            patterns.setdefault(f" {b' '.join(part).decode('latin-1')} ", (len(part), set()))[1].add(item)
-    automaton = ahocorasick.Automaton()
-    for pattern, found in patterns.items():
-        automaton.add_word(pattern, found)
-    automaton.make_automaton()
-    return automaton
+class Windows:
+    """One automaton over all windows of the items.
 
+    Words are numbered and a word is two symbols, the high and the low part of its number. That takes a third of
+    the nodes that letters would, and a node has few enough branches to search.
+    """
 
-def scanner(items: list[tuple[int, str]], window: int) -> Callable[[bytes], tuple]:
-    """The function that scans one text (UTF-8) for all windows of the items."""
-    automaton = build_automaton(items, window)
-
-    def scan(text: bytes) -> tuple:
+    def __init__(self, items: list[tuple[int, str]], window: int):
+        self.numbers: dict[bytes, int] = {}
+        lines = []
+        for item, text in items:
+            words = (text or "").encode().translate(WORD_BYTES).split()
+            lines.append((item, array("q", [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words])))
+        self.base = math.isqrt(len(self.numbers)) + 1
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        sizes, windows, holders = array("q"), array("q"), array("q")
+        for item, line in lines:
+            symbols = self.symbols(line)
+            for at in range(max(1, len(line) - window + 1) if line else 0):
+                part = symbols[2 * at : 2 * (at + window)]
+                number = self.automaton.get(part, len(sizes))
+                if number == len(sizes):
+                    self.automaton.add_word(part, number)
+                    sizes.append(len(part) // 2)
+                windows.append(number)
+                holders.append(item)
+        self.automaton.make_automaton()
+        order = np.argsort(windows, kind="stable")
+        self.sizes, self.holders = np.array(sizes), np.array(holders)[order]
+        self.starts = np.searchsorted(np.array(windows)[order], np.arange(len(sizes) + 1))
+
+    def symbols(self, numbers: array) -> tuple[int, ...]:
+        """Two symbols for each word number; low parts have symbols of their own, so that words match as a whole."""
+        high, low = np.divmod(np.array(numbers, int), self.base)
+        return tuple(np.stack([high, low + self.base + 1], axis=1).ravel().tolist())
+
+    def scan(self, text: bytes) -> tuple:
+        """The fields of ``HITS`` for one text (UTF-8)."""
         plain = text.translate(WORD_BYTES)
         words = plain.split()
-        if not words or not len(automaton):
+        if not words or not len(self.automaton):
             return len(words), [], [], []
-        line = f" {b' '.join(words).decode('latin-1')} "
-        found = [(end, size, items) for end, (size, items) in automaton.iter(line)]
+        # Number 0 is a word that no item has.
+        line = self.symbols(array("q", map(self.numbers.get, words, repeat(0))))
+        found = list(self.automaton.iter(line))
         if not found:
             return len(words), [], [], []
-        gaps = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
-        last = np.searchsorted(gaps, [end for end, _, _ in found])
+        ends, windows = np.array(found).T
+        after = ends // 2 + 1
         hit = np.zeros(len(words) + 1, int)
-        np.add.at(hit, last - [size for _, size, _ in found], 1)
-        np.add.at(hit, last, -1)
+        np.add.at(hit, after - self.sizes[windows], 1)
+        np.add.at(hit, after, -1)
         hit = np.flatnonzero(np.cumsum(hit[:-1]))
-        return len(words), hit, original_spans(text, plain, hit), sorted(set().union(*(items for _, _, items in found)))
+        items = [self.holders[self.starts[number] : self.starts[number + 1]] for number in np.unique(windows)]
+        return len(words), hit, original_spans(text, plain, hit), np.unique(np.concatenate(items))
+
 
-    return scan
+@functools.lru_cache(maxsize=1)
+def windows_of(items: Broadcast, window: int) -> Windows:
+    """One automaton for each Python worker, which keeps it from task to task."""
+    return Windows(items.value, window)
 
 
 def original_spans(text: bytes, plain: bytes, hit: np.ndarray) -> list[list[int]]:
@@ -98,7 +127,7 @@ def find_benchmark(
     window counts as one window; a null or empty text has no words and matches nothing; items without
     an id are left out; rows with the same item id are one item. An empty benchmark finds nothing.
 
-    The items are sent to every task. A benchmark of more than ``item_characters`` is cut into slices
+    The items are sent to every worker. A benchmark of more than ``item_characters`` is cut into slices
     by a hash of the item id, and the documents are scanned once for each.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text")).where("item_id is not null")
@@ -109,7 +138,7 @@ def find_benchmark(
     for number in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == number) if slices > 1 else items
         shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
-        found = per_row(docs, "text", HITS, lambda shared=shared: scanner(shared.value, window))
+        found = per_row(docs, "text", HITS, lambda shared=shared: windows_of(shared, window).scan)
         if number:
             found = found.select(
                 *[f"`{name}`" for name in kept],
