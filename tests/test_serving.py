@@ -47,6 +47,27 @@ def test_best_matches_of_few_or_none(spark):
     assert matches.best_matches(one.limit(0), one.drop("without"), 5).count() == 0
 
 
+def test_best_matches_among_many_of_all_lengths(spark):
+    """Long lists of excluded ids, copies and empty vectors among more vectors than are looked at first."""
+    pick = np.random.default_rng(5)
+    table = pick.normal(size=(5000, 4)) * pick.uniform(0, 2, size=(5000, 1))
+    table[100:130], table[4000:4010] = table[7], 0
+    own = np.vstack([pick.normal(size=(30, 4)), np.zeros((1, 4))])
+    scores = own @ table.T
+    without = [np.argsort(-scores[i])[: 60 * i].tolist() for i in range(len(own))]
+    left = vectors(spark, [(i, own[i].tolist(), without[i]) for i in range(len(own))])
+    right = vectors(spark, [(i, row.tolist(), None) for i, row in enumerate(table)]).drop("without")
+    best = matches.best_matches(left, right, 5)
+    # Lists that are final need no second ranking.
+    assert "Window" not in best._jdf.queryExecution().executedPlan().toString()
+    found = best.toPandas().sort_values(["id", "rank"])
+    for i in range(len(own)):
+        rows = found[found.id == i]
+        assert rows["match"].is_unique and not set(rows["match"]) & set(without[i])
+        assert np.allclose(rows["value"], np.sort(np.delete(scores[i], without[i]))[::-1][:5])
+        assert np.allclose(rows["value"], scores[i, rows["match"]])
+
+
 def test_similar_movies(spark, trained):
     model = als.load_model(trained)
     found = serving.similar_movies(model).toPandas()
