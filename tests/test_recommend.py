@@ -199,3 +199,14 @@ def test_ids_beyond_32_bits_work_like_others(spark, planted):
     assert sorted((r["userId"], r["movieId"]) for r in als.predict(model, pairs).collect()) == [(1, 2**40 + 2), (2**40 + 3, 5)]
     summary = als.score_summary(model, pairs).first()
     assert (summary["test_rows"], summary["scored_rows"]) == (4, 2) and summary["rmse"] < 0.5
+
+
+def test_training_frees_shuffle_files_on_the_way_and_at_the_end(spark, monkeypatch):
+    """Made-up ratings: only the estimator's settings are looked at."""
+    used = []
+    fit = als.ALS.fit
+    monkeypatch.setattr(als.ALS, "fit", lambda self, *args: used.append(self) or fit(self, *args))
+    rows = [(u, m, float(1 + (u + m) % 5)) for u in range(6) for m in range(5)]
+    als.train_als(spark.createDataFrame(rows, "userId long, movieId long, rating float"))
+    (own,) = used
+    assert own.getCheckpointInterval() < own.getMaxIter() and (own.getMaxIter() - 1) % own.getCheckpointInterval() == 0
