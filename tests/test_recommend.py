@@ -210,3 +210,18 @@ def test_training_frees_shuffle_files_on_the_way_and_at_the_end(spark, monkeypat
     als.train_als(spark.createDataFrame(rows, "userId long, movieId long, rating float"))
     (own,) = used
     assert own.getCheckpointInterval() < own.getMaxIter() and (own.getMaxIter() - 1) % own.getCheckpointInterval() == 0
+
+
+def test_training_works_out_its_rows_once(spark):
+    """Made-up ratings whose users are counted whenever they are worked out."""
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        worked_out.add(1)
+        return value
+
+    rows = [(u, m, float(1 + (u + m) % 5)) for u in range(6) for m in range(5)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating float")
+    als.train_als(ratings.withColumn("userId", counted("userId")), max_iter=1)
+    assert worked_out.value == len(rows)
