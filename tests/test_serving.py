@@ -47,6 +47,17 @@ def test_best_matches_of_few_or_none(spark):
     assert matches.best_matches(one.limit(0), one.drop("without"), 5).count() == 0
 
 
+def test_best_matches_works_in_many_tasks(spark):
+    """Little data can be much work, so its blocks are not merged into a few tasks."""
+    rows = 6 * matches.LEAST
+    left = spark.range(rows).selectExpr("id", "array(cast(id as double)) vector", "cast(null as array<long>) without")
+    best = matches.best_matches(left, left.limit(20).drop("without"), 1)
+    blocks = min(6, 4 * spark.sparkContext.defaultParallelism)
+    tasks = best.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == rows
+    assert len(tasks) > blocks // 2
+
+
 def test_best_matches_among_many_of_all_lengths(spark):
     """Long lists of excluded ids, copies and empty vectors among more vectors than are looked at first."""
     pick = np.random.default_rng(5)
