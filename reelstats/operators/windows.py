@@ -37,6 +37,11 @@ def windowed_count(
     keyed = events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull())
     if watermark:
         keyed = keyed.withWatermark("event_time", watermark)
+    if not keyed.isStreaming:
+        # The start alone names a window. Grouping by it takes half the memory of grouping by start and end.
+        rows = keyed.select(F.window("event_time", size)["start"].alias("window_start"), key)
+        counts = rows.groupBy("window_start", key).agg(F.count("*").alias(count_name))
+        return counts.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {size}")).alias("window_end"), key, count_name)
     counts = keyed.groupBy(F.window("event_time", size).alias("window"), F.col(key)).agg(
         F.count("*").alias(count_name)
     )

@@ -158,3 +158,12 @@ def test_extreme_timestamps_do_not_fail(spark):
     times = [r["event_time"] for r in windows.with_event_time(ratings).collect()]
     assert times[:3] == [None, None, None] and times[3] is not None
     assert windows.detect_user_floods(windows.with_event_time(ratings), watermark=None).count() == 0
+
+
+def test_backfilled_windows_are_grouped_by_their_start_alone(spark):
+    # Made-up ratings: user 7 sends five within one window.
+    ratings = spark.createDataFrame([(7, m, 3.0, 1_200_000 + m) for m in range(5)], "userId long, movieId long, rating float, timestamp long")
+    floods_found = windows.detect_user_floods(windows.with_event_time(ratings), watermark=None)
+    assert "hashpartitioning(window_start" in floods_found._jdf.queryExecution().executedPlan().toString()
+    row = floods_found.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"), "userId", "count_user").collect()
+    assert [tuple(r) for r in row] == [(1_200_000, 1_200_012, 7, 5)]
