@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.functions.parsing import decode_rating_message
 from reelstats.streaming import messages
 from reelstats.streaming.monitor import BatchFolderSink
 
@@ -80,9 +79,10 @@ def windowless(raw: DataFrame) -> DataFrame:
     ``status`` says why: a reason of ``messages.implausible_event_times``, for which they are kept off
     the watermark, or ``unreadable`` for one without a movie or a time.
     """
-    m = decode_rating_message("value")
+    m = F.col("m")
     lacking = F.when(m["movieId"].isNull() | m["timestamp"].isNull(), "unreadable")
-    reasons = raw.select(m["movieId"].alias("movieId"), F.coalesce(messages.time_check(raw), lacking).alias("status"))
+    status = F.coalesce(messages.time_check(m, F.unix_seconds("timestamp")), lacking)
+    reasons = messages.decoded(raw, "timestamp").select(m["movieId"].alias("movieId"), status.alias("status"))
     return reasons.where("status is not null").groupBy("movieId", "status").agg(F.count("*").alias("cnt"))
 
 

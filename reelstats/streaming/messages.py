@@ -59,14 +59,27 @@ def read_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def parse_messages(raw: DataFrame) -> DataFrame:
+def decoded(raw: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """``columns`` of the raw messages and ``m``, the decoded message.
+
+    Spark moves a filter on the fields of ``m`` below a plain projection, where it decodes the message again
+    for each field it looks at. It moves none below a generator, so a message is decoded once.
+    """
+    return raw.select(*columns, F.explode(F.array(decode_rating_message("value"))).alias("m"))
+
+
+def parse_messages(raw: DataFrame, plausible_only: bool = False) -> DataFrame:
     """``partition, offset, userId, movieId, rating, timestamp, event_time`` from raw records.
 
     Event time comes from the payload, not the broker; implausible values are
-    kept as given.
+    kept as given, unless ``plausible_only`` leaves those messages out as ``plausible_messages`` does.
     """
-    decoded = raw.select("partition", "offset", decode_rating_message("value").alias("m"))
-    return decoded.select(
+    if plausible_only:
+        rows = decoded(raw, "partition", "offset", F.unix_seconds("timestamp").alias("broker"))
+        rows = rows.where(time_check(F.col("m"), F.col("broker")).isNull())
+    else:
+        rows = decoded(raw, "partition", "offset")
+    return rows.select(
         "partition",
         "offset",
         F.col("m.userId").alias("userId"),
@@ -100,12 +113,8 @@ MAX_LAG_SECONDS = 86400
 MILLISECOND_FLOOR = 100_000_000_000
 
 
-def time_check(raw: DataFrame, max_lag_seconds: int = MAX_LAG_SECONDS) -> F.Column:
-    """Why a raw message's payload time is implausible, or null when it is fine (see below)."""
-    return _reason(decode_rating_message("value"), F.unix_seconds("timestamp"), max_lag_seconds)
-
-
-def _reason(m: F.Column, broker: F.Column, max_lag_seconds: int) -> F.Column:
+def time_check(m: F.Column, broker: F.Column, max_lag_seconds: int = MAX_LAG_SECONDS) -> F.Column:
+    """Why the time of a decoded message is implausible, given its broker time in seconds, or null when it is fine (see below)."""
     ts = m.getField("timestamp")
     # Compared as doubles: an absurd payload time must not overflow the subtraction.
     lag = broker.cast("double") - ts.cast("double")
@@ -123,7 +132,8 @@ def _reason(m: F.Column, broker: F.Column, max_lag_seconds: int) -> F.Column:
 
 def plausible_messages(raw: DataFrame, max_lag_seconds: int = MAX_LAG_SECONDS) -> DataFrame:
     """Raw messages whose payload time may drive a watermark (others: ``implausible_event_times``)."""
-    return raw.where(time_check(raw, max_lag_seconds).isNull())
+    reason = time_check(F.col("m"), F.unix_seconds("timestamp"), max_lag_seconds)
+    return decoded(raw, "*").where(reason.isNull()).drop("m")
 
 
 def implausible_event_times(raw: DataFrame, max_lag_seconds: int = MAX_LAG_SECONDS) -> DataFrame:
@@ -136,12 +146,9 @@ def implausible_event_times(raw: DataFrame, max_lag_seconds: int = MAX_LAG_SECON
     by 1000), ``future`` and ``past`` (more than ``max_lag_seconds`` from the
     broker time). Works on a stream as well as on a table.
     """
-    decoded = raw.select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"), decode_rating_message("value").alias("m")
-    )
     broker = F.unix_seconds("broker_time")
-    reason = _reason(F.col("m"), broker, max_lag_seconds)
-    return decoded.select(
+    reason = time_check(F.col("m"), broker, max_lag_seconds)
+    return decoded(raw, "partition", "offset", F.col("timestamp").alias("broker_time")).select(
         "partition",
         "offset",
         F.col("m.timestamp").alias("timestamp"),
